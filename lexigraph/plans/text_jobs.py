@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexigraph.operators import text as ops
+from lexigraph.operators.frequent import approx_frequent_words as frequent_words
 from lexigraph.session import load_table, run_folder
 from lexigraph.sources.writers import write_tuple_text
 
@@ -61,6 +62,11 @@ def approx_unique_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_unique_words(_lines(spark, tables_dir))
 
 
+def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words making up at least a thousandth of all words, counts within 0.0005 N."""
+    return frequent_words(_lines(spark, tables_dir), support=0.001, eps=0.0005)
+
+
 WORD_COUNT_SCHEMA = T.StructType(
     [
         T.StructField("n_words_one", T.LongType()),

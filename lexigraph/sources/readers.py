@@ -28,18 +28,17 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     terminator, so CRLF files read like LF files and no line is split.
     """
     base = _qualified(spark, root)
+    if base.startswith("file:"):
+        base = "file:/" + base[len("file:"):].lstrip("/")
+    file_path = F.col("_metadata.file_path")
+    file_path = F.regexp_replace(file_path, "^file:/+", "file:/")
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
         .text(root)
-        .select(F.col("value"), F.col("_metadata.file_path").alias("_file"))
+        .select("value", file_path.alias("_file"))
     )
-    rel = F.regexp_replace(F.col("_file"), "^file:/+", "/")
-    base_rel = base.replace("file:", "", 1).lstrip("/") if base.startswith("file:") else None
-    if base_rel is not None:
-        rel = F.substring(rel, len(base_rel) + 3, 1 << 30)
-    else:
-        rel = F.substring(F.col("_file"), len(base) + 2, 1 << 30)
+    rel = F.substring(F.col("_file"), len(base) + 2, 1 << 30)
     return raw.select(
         F.regexp_replace(rel, r"\.gz\z", "").alias("path"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
