@@ -226,3 +226,105 @@ def topic_pagerank_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.topic_pagerank(
         spark, adjacency_graph(spark, tables_dir), sets, group=("path",)
     ).select("path", "title", "rank")
+
+
+# ---- DuckDB reference SQL over views of the tables ------------------------------
+
+_ADJ = r"(?s)^\((.*?),(\[\[.*\]\])?\)$"
+_STRIP = r"regexp_replace(regexp_replace(x, '^\[\[', ''), '\]\]$', '')"
+
+PARSE_ADJACENCY_LINES_SQL = f"""
+SELECT path, regexp_extract(line, '{_ADJ}', 1) AS title,
+  list_transform(
+    list_filter(string_split(regexp_extract(line, '{_ADJ}', 2), chr(9)), lambda x: x <> ''),
+    lambda x: {_STRIP}
+  ) AS links
+FROM adjacency_lines WHERE regexp_full_match(line, '{_ADJ}')
+"""
+
+_GRAPH = f"""
+  parsed AS (
+    SELECT line, regexp_extract(line, '{_ADJ}', 1) AS title,
+      list_transform(
+        list_filter(string_split(regexp_extract(line, '{_ADJ}', 2), chr(9)), lambda x: x <> ''),
+        lambda x: {_STRIP}
+      ) AS links
+    FROM (SELECT DISTINCT line FROM adjacency_lines) WHERE regexp_full_match(line, '{_ADJ}')),
+  g AS (SELECT title, flatten(list(links ORDER BY line)) AS links FROM parsed GROUP BY title),
+  edges AS (SELECT title AS src, unnest(links) AS dst, len(links) AS deg FROM g WHERE len(links) > 0)
+"""
+
+PAGERANK_SQL = f"""
+WITH RECURSIVE {_GRAPH},
+r(i, title, rank) AS (
+  SELECT 0, title, 1.0::DOUBLE FROM g
+  UNION ALL
+  SELECT i + 1, dst, 0.15::DOUBLE + 0.85::DOUBLE * sum(rank / deg)
+  FROM r JOIN edges ON title = src WHERE i < 21 GROUP BY i, dst)
+SELECT title, rank FROM r WHERE i = 21
+"""
+
+SORTED_RANKS_SQL = f"""
+SELECT row_number() OVER (ORDER BY round(rank, 9) DESC, title) AS position, title, rank
+FROM ({PAGERANK_SQL})
+"""
+
+TOP_RANKED_TITLES_SQL = f"""
+SELECT CAST(position AS INTEGER) AS position, title, rank FROM ({SORTED_RANKS_SQL})
+WHERE position <= 100
+"""
+
+TOP_LINKED_TARGETS_SQL = f"""
+WITH {_GRAPH}, c AS (SELECT dst AS target, count(*)::BIGINT AS n_links FROM edges GROUP BY dst)
+SELECT CAST(row_number() OVER (ORDER BY n_links DESC, target) AS INTEGER) AS position, target, n_links
+FROM c ORDER BY n_links DESC, target LIMIT 100
+"""
+
+PARSE_RANK_LINES_SQL = r"""
+SELECT h[3:length(h) - 2] AS title, TRY_CAST(t AS DOUBLE) AS rank
+FROM (SELECT line[1:strpos(line, chr(9)) - 1] AS h, line[strpos(line, chr(9)) + 1:] AS t
+      FROM rank_lines WHERE strpos(line, chr(9)) > 0)
+WHERE prefix(h, '[[') AND suffix(h, ']]') AND length(h) >= 4
+  AND regexp_full_match(t, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+  AND isfinite(TRY_CAST(t AS DOUBLE))
+"""
+
+NORMALIZE_RANKS_SQL = f"""
+WITH p AS ({PARSE_RANK_LINES_SQL}), b AS (SELECT min(rank) AS lo, max(rank) AS hi FROM p)
+SELECT title, CASE WHEN hi = lo THEN 0.0 ELSE (max(rank) - lo) / (hi - lo) END AS norm_rank
+FROM p, b GROUP BY title, lo, hi
+"""
+
+RANK_CONTRIBUTIONS_SQL = f"""
+WITH {_GRAPH}, rk AS (SELECT title, max(rank) AS rank FROM ({PARSE_RANK_LINES_SQL}) GROUP BY title)
+SELECT src, dst, rank / deg AS contribution FROM edges JOIN rk ON src = rk.title
+"""
+
+LOAD_TOPIC_SETS_SQL = "SELECT DISTINCT path, title FROM topic_titles"
+
+TOPIC_PAGERANK_JOB_SQL = f"""
+WITH RECURSIVE {_GRAPH},
+topic AS (SELECT DISTINCT title FROM topic_titles WHERE path = '{FOOTBALL}'),
+r(i, title, rank) AS (
+  SELECT 0, title, 1.0::DOUBLE FROM g
+  UNION ALL
+  SELECT i + 1, dst,
+    CASE WHEN dst IN (SELECT title FROM topic) THEN 0.15::DOUBLE + 0.85::DOUBLE * sum(rank / deg)
+         ELSE 0.85::DOUBLE * sum(rank / deg) END
+  FROM r JOIN edges ON title = src WHERE i < 11 GROUP BY i, dst)
+SELECT title, rank FROM r WHERE i = 11
+"""
+
+TOPIC_PAGERANK_PER_TOPIC_SQL = f"""
+WITH RECURSIVE {_GRAPH},
+topic AS (SELECT DISTINCT path, title FROM topic_titles),
+r(path, i, title, rank) AS (
+  SELECT p.path, 0, g.title, 1.0::DOUBLE FROM (SELECT DISTINCT path FROM topic) p, g
+  UNION ALL
+  SELECT r.path, i + 1, dst,
+    CASE WHEN (r.path, dst) IN (SELECT (path, title) FROM topic)
+         THEN 0.15::DOUBLE + 0.85::DOUBLE * sum(rank / deg)
+         ELSE 0.85::DOUBLE * sum(rank / deg) END
+  FROM r JOIN edges ON r.title = src WHERE i < 11 GROUP BY r.path, i, dst)
+SELECT path, title, rank FROM r WHERE i = 11
+"""
