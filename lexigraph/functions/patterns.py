@@ -5,9 +5,6 @@ All patterns are Java regular expressions, evaluated by Spark's built-in
 They are passed as literals so Catalyst compiles each one once per task.
 """
 
-# Characters that are not ASCII letters, digits or a plain space; word
-# counting turns each into a space.
-SCRUB = r"[^A-Za-z0-9 ]"
 
 # One word after scrubbing and lower-casing.
 WORD = r"[a-z0-9]+"

@@ -26,28 +26,29 @@ def ascii_lower(c: str | Column) -> Column:
     return F.translate(_col(c), P.UPPER_ASCII, P.LOWER_ASCII)
 
 
-def scrubbed(c: str | Column, lowercase: bool = True) -> Column:
-    """Replace every character but ASCII letters, digits and space by a space."""
-    s = F.regexp_replace(_col(c), P.SCRUB, " ")
-    return F.lower(s) if lowercase else s
-
-
 def word_array(c: str | Column, lowercase: bool = True, keep_empty: bool = True) -> Column:
     """The words of one line as an array, in order.
 
-    The line is scrubbed first.  An empty result is one empty word; a result
-    that starts with a space and holds a word begins with one empty word; a
-    result of only spaces has no words.  ``keep_empty=False`` drops the empty
-    words.
+    The rule: every character but an ASCII letter, digit or space becomes a
+    space, the result is lower-cased, and each maximal run of non-spaces is a
+    word.  An empty line is one empty word; a line whose scrubbed form starts
+    with a space and holds a word begins with one empty word; a line of only
+    separators has none.  ``keep_empty=False`` drops the empty words.
+
+    Scrubbing only turns separators into spaces, so the words are exactly the
+    maximal ASCII letter-and-digit runs of the line itself; they are taken
+    directly, after lower-casing ASCII letters only (``lower`` would turn
+    some non-ASCII letters into ASCII ones).
     """
-    s = scrubbed(c, lowercase)
-    pattern = P.WORD if lowercase else "[A-Za-z0-9]+"
-    toks = F.regexp_extract_all(s, F.lit(pattern), 0)
+    line = _col(c)
+    source = ascii_lower(line) if lowercase else line
+    toks = F.regexp_extract_all(source, F.lit(P.WORD if lowercase else "[A-Za-z0-9]+"), 0)
     if not keep_empty:
         return toks
+    leading_separator = ~F.substring(line, 1, 1).rlike("^[A-Za-z0-9]")
     return (
-        F.when(s == "", F.array(F.lit("")))
-        .when(s.startswith(" ") & (F.size(toks) > 0), F.array_prepend(toks, F.lit("")))
+        F.when(line == "", F.array(F.lit("")))
+        .when(leading_separator & (F.size(toks) > 0), F.array_prepend(toks, F.lit("")))
         .otherwise(toks)
     )
 

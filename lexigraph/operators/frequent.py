@@ -14,6 +14,7 @@ import math
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -33,22 +34,38 @@ def prune(counts: pd.Series, k: int) -> pd.Series:
     return kept
 
 
+_BLOCK = 2_000_000
+
+
 def _summaries(k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
-        total = 0
+        acc = pd.Series(dtype="int64")
+        total, buffered, buf = 0, 0, []
+
+        def flush(acc: pd.Series) -> pd.Series:
+            vc = pd.Series(np.concatenate(buf)).value_counts()
+            return prune(vc if acc.empty else acc.add(vc, fill_value=0).astype("int64"), k)
+
         for pdf in batches:
-            total += len(pdf)
-            vc = pdf["word"].value_counts()
-            acc = vc if acc is None else acc.add(vc, fill_value=0)
-            if len(acc) > 8 * k:
-                acc = prune(acc, k)
-        acc = prune(acc, k) if acc is not None else pd.Series(dtype="int64")
-        out = pd.DataFrame(
-            {"word": acc.index.astype(object), "c": acc.to_numpy().astype("int64"), "total": 0}
+            words = pdf["word"].to_numpy()
+            buf.append(words)
+            total += len(words)
+            buffered += len(words)
+            if buffered >= _BLOCK:
+                acc, buf, buffered = flush(acc), [], 0
+        if buf:
+            acc = flush(acc)
+        # One row per kept counter, then one row carrying the task's word total.
+        words = [*acc.index.tolist(), None]
+        counts = [*acc.to_numpy().astype("int64").tolist(), 0]
+        totals = [0] * len(acc) + [total]
+        yield pd.DataFrame(
+            {
+                "word": pd.Series(words, dtype=object),
+                "c": pd.Series(counts, dtype="int64"),
+                "total": pd.Series(totals, dtype="int64"),
+            }
         )
-        out.loc[len(out)] = [None, 0, total]
-        yield out
 
     return run
 

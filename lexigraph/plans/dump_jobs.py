@@ -23,7 +23,8 @@ from lexigraph.sources.writers import (
 
 
 def _dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, "dump_lines")
+    # The chunk scan range-partitions the lines itself.
+    return load_table(spark, tables_dir, "dump_lines", spread=False)
 
 
 def count_dump_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

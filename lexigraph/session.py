@@ -16,9 +16,24 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``.
+
+    With ``spread`` an input that arrives in fewer splits than the session
+    has cores (a small file of one row group) is spread over all of them, so
+    the regular-expression and parsing work that follows runs in parallel.
+    A large input already has enough splits and is left as it is.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_input(df) if spread else df
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def checkpoint_root(spark: SparkSession) -> str:

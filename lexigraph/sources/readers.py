@@ -66,18 +66,24 @@ def read_articles(spark: SparkSession, path: str) -> DataFrame:
 def parse_adjacency_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """``(title,[[a]] TAB [[b]])`` lines as ``title`` and ``links``; others are dropped.
 
-    The title is the shortest prefix after which the rest is empty or a
-    ``[[...]]`` run, so titles keep their commas and parentheses.  Empty items
-    between tabs are dropped and each item loses one ``[[`` and one ``]]``.
+    A line is ``(`` + title + ``,`` + links + ``)`` with links empty or a
+    ``[[...]]`` run, the title being the shortest prefix that lets the rest
+    fit, so titles keep their commas and parentheses.  That title ends at the
+    last comma when the line ends in ``,)``, and at the first ``,[[`` when it
+    ends in ``]])``; plain string functions find both without backtracking.
+    Empty items between tabs are dropped and each item loses one ``[[`` and
+    one ``]]``.
     """
     line = F.col(line_col)
-    title = F.regexp_extract(line, P.ADJACENCY_LINE, 1)
-    body = F.regexp_extract(line, P.ADJACENCY_LINE, 2)
+    n = F.length(line)
+    cut = F.locate(",[[", line)
+    empty = line.startswith("(") & line.endswith(",)")
+    linked = line.startswith("(") & line.endswith("]])") & (cut > 1) & (n - cut - 1 >= 4)
+    title = F.when(empty, line.substr(F.lit(2), n - 3)).otherwise(line.substr(F.lit(2), cut - 2))
+    body = F.when(empty, F.lit("")).otherwise(line.substr(cut + 1, n - cut - 1))
     items = F.filter(F.split(body, "\t"), lambda x: x != "")
     links = F.transform(items, strip_brackets)
-    return lines.where(line.rlike(P.ADJACENCY_LINE)).select(
-        *keep, title.alias("title"), links.alias("links")
-    )
+    return lines.where(empty | linked).select(*keep, title.alias("title"), links.alias("links"))
 
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
