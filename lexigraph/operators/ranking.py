@@ -8,11 +8,12 @@ that receives nothing has no row; nothing is normalised.
 Execution plan:
 
 * The graph is reduced once to weighted distinct edges ``(src, dst, w)`` with
-  ``w = multiplicity / out_degree(src)``; partial aggregation absorbs targets
-  that receive a large share of all links.  The edges are written once to
-  the shared checkpoint folder and cached hash-partitioned by ``src``, so a
-  round shuffles only the rank vector and the partially aggregated
-  contributions, never the edges.
+  ``w = multiplicity / out_degree(src)``.  The graph rows are partitioned by
+  title once, so the edges come out hash-partitioned by ``src`` without a
+  second exchange, and are cached sorted by ``src``.  The rank vector leaves each round's aggregation hash-partitioned
+  by node, so the next round's sort-merge join moves neither side: a round
+  shuffles only the partially aggregated contributions (and, after a save,
+  the rank vector once), never the edges.
 * Rank vectors are written every ``save_every`` rounds under ``state_dir``
   (``round=NNNN.<token>``, a new folder per save), which cuts the lineage and lets a stopped run resume from
   the last completed save instead of round 0.
@@ -53,10 +54,19 @@ def pooled_adjacency(parsed: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def weighted_edges(graph: DataFrame) -> DataFrame:
-    """Distinct edges ``src``, ``dst``, ``w`` (multiplicity over out-degree)."""
-    occ = graph.where(F.col("out_degree") > 0).select(
-        F.col("title").alias("src"), F.explode("links").alias("dst"), "out_degree"
+def weighted_edges(graph: DataFrame, n_parts: int | None = None) -> DataFrame:
+    """Distinct edges ``src``, ``dst``, ``w`` (multiplicity over out-degree).
+
+    The graph rows are hash-partitioned by title into ``n_parts`` partitions
+    (default: the session's shuffle partitions) before their lists are
+    exploded, so the edge aggregation needs no further exchange and the
+    edges come out partitioned by ``src``, as the rank loop wants them.
+    """
+    n = n_parts or int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    occ = (
+        graph.where(F.col("out_degree") > 0)
+        .repartition(n, "title")
+        .select(F.col("title").alias("src"), F.explode("links").alias("dst"), "out_degree")
     )
     return occ.groupBy("src", "dst").agg(
         (F.count(F.lit(1)) / F.first("out_degree")).alias("w")
@@ -91,7 +101,7 @@ def _save(df: DataFrame, state_dir: str, prefix: str, n: int) -> DataFrame:
     """Write ``df`` to a new folder for save ``n`` and read it back."""
     path = f"{state_dir}/{prefix}={n:04d}.{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def iterate_ranks(
@@ -125,16 +135,10 @@ def iterate_ranks(
         current = 0
         ranks = start.select(*keys, "title").distinct().withColumn("rank", F.lit(1.0))
 
-    saved_edges = _saved(spark, state_dir, "edges")
-    if saved_edges:
-        stored = spark.read.parquet(saved_edges[-1][1])
-    else:
-        stored = _save(edges.select("src", "dst", "w"), state_dir, "edges", 0)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cached = (
-        stored.repartition(n_parts, "src")
-        .sortWithinPartitions("src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # Edges arrive hash-partitioned by ``src`` (see ``weighted_edges``); a lost
+    # cached partition is recomputed from the graph.
+    cached = edges.select("src", "dst", "w").sortWithinPartitions("src").persist(
+        StorageLevel.MEMORY_AND_DISK
     )
     if topics is not None:
         flags = topics.select(*keys, F.col("title").alias("dst")).distinct().withColumn(
@@ -145,7 +149,12 @@ def iterate_ranks(
     try:
         while current < last:
             current += 1
-            contrib = cached.join(ranks.withColumnRenamed("title", "src"), "src").select(
+            # A sort-merge join against the edges cached by ``src``: the rank
+            # vector of the previous round is already hash-partitioned by node,
+            # so neither side is shuffled and each round has one exchange, the
+            # partially aggregated contributions.
+            prev = ranks.withColumnRenamed("title", "src").hint("merge")
+            contrib = cached.join(prev, "src").select(
                 *keys, "dst", (F.col("rank") * F.col("w")).alias("c")
             )
             sums = contrib.groupBy(*keys, "dst").agg(F.sum("c").alias("s"))

@@ -92,3 +92,18 @@ def test_term_counts_cover_every_pair(spark):
     n_docs = search_jobs.articles_of(spark, folder).select("title", F.sha2("text", 256)).distinct().count()
     n_valid = search_jobs.validate_search_queries(spark, folder).where("valid").count()
     assert search_jobs.query_term_counts(spark, folder).count() == n_docs * n_valid
+
+
+def test_flagship_matches_brute_force(spark):
+    folder = data_dir("sf0.01")
+    rows = [tuple(r) for r in spark.read.parquet(f"{folder}/page_lines.parquet").collect()]
+    arts = brute.articles(rows)
+    ranks = brute.pagerank(brute.graph(arts), 21)
+    got_ranks = {r.title: r.rank for r in search_jobs.ranking.pagerank(spark, search_jobs.page_graph(spark, folder)).collect()}
+    assert got_ranks.keys() == ranks.keys()
+    assert all(abs(got_ranks[t] - v) < 1e-9 for t, v in ranks.items())
+    qrows = spark.read.parquet(f"{folder}/search_queries.parquet").collect()
+    valid = [(r.query_id, t, w) for r in qrows for ok, t, w in [brute.validate(r.query, r.weights)] if ok]
+    want = brute.top10(brute.cosines(arts, valid), brute.normalize(list(ranks.items())))
+    got = [(r.query_id, r.position, r.title) for r in search_jobs.flagship_search(spark, folder).collect()]
+    assert sorted(got) == sorted((q, p, t) for q, p, t, _ in want)
