@@ -1 +1 @@
-"""functions"""
+"""Column expressions and regular expressions shared by the operators."""

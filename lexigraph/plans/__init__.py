@@ -1 +1 @@
-"""plans"""
+"""Table-backed jobs: each takes a session and a folder of Parquet tables."""

@@ -1 +1 @@
-"""sources"""
+"""Readers and writers of the line formats the jobs exchange."""

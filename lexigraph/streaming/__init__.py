@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs with checkpointed, restartable progress."""
