@@ -106,3 +106,33 @@ def link_graph_summary(graph: DataFrame) -> DataFrame:
     return rows.crossJoin(pairs).crossJoin(targets).select(
         "n_titles", "n_links", "n_pairs", "n_no_links", "n_targets", "n_dangling"
     )
+
+
+def reciprocal_links(graph: DataFrame) -> DataFrame:
+    """Title pairs that link to each other: ``title_a < title_b`` (binary order),
+    with ``n_ab`` and ``n_ba``, the link occurrences each way.
+
+    The distinct pairs meet their mirror images in one join keyed by the pair,
+    so a popular target spreads over as many keys as it has sources.
+    """
+    pairs = distinct_link_pairs(graph).where(F.col("title") != F.col("target"))
+    ab = pairs.select(F.col("title").alias("title_a"), F.col("target").alias("title_b"), F.col("n_links").alias("n_ab"))
+    ba = pairs.select(F.col("target").alias("title_a"), F.col("title").alias("title_b"), F.col("n_links").alias("n_ba"))
+    return ab.join(ba, ["title_a", "title_b"]).where(F.col("title_a") < F.col("title_b"))
+
+
+# A category link and its name, up to a label or the closing brackets.
+CATEGORY = r"\[\[Category:([^\]|]+)"
+
+
+def category_sizes(articles: DataFrame) -> DataFrame:
+    """Per category name: ``n_articles`` (distinct titles) and ``n_links`` (occurrences)."""
+    cats = articles.select(
+        "title", F.explode(F.regexp_extract_all(F.col("text"), F.lit(CATEGORY), 1)).alias("category")
+    )
+    return (
+        cats.groupBy("category", "title")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .groupBy("category")
+        .agg(F.count(F.lit(1)).alias("n_articles"), F.sum("c").cast("bigint").alias("n_links"))
+    )

@@ -83,6 +83,16 @@ def out_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_ops.out_degree_distribution(page_graph(spark, tables_dir))
 
 
+def reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article pairs of the page graph that link to each other."""
+    return link_ops.reciprocal_links(page_graph(spark, tables_dir))
+
+
+def category_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles and category links per category name."""
+    return link_ops.category_sizes(articles_of(spark, tables_dir))
+
+
 def write_tuple_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The page graph saved as gzip tuple text and parsed back."""
     out = run_folder(spark, "tuple-text")

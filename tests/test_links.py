@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import brute
@@ -83,3 +84,24 @@ def test_out_degrees_sum_to_link_occurrences(spark):
     folder = data_dir("sf0.001")
     g = graph_jobs.page_graph(spark, folder)
     assert g.agg(F.sum("out_degree")).first()[0] == ops.link_occurrences(g).count()
+
+
+def test_reciprocal_links_and_categories(spark):
+    folder = data_dir("sf0.01")
+    rows = [tuple(r) for r in spark.read.parquet(f"{folder}/page_lines.parquet").collect()]
+    arts = brute.articles(rows)
+    g = brute.graph(arts)
+    pairs = Counter((t, v) for t, ls in g.items() for v in ls if t != v)
+    want = {
+        (a, b, n, pairs[(b, a)]) for (a, b), n in pairs.items() if (b, a) in pairs and a.encode() < b.encode()
+    }
+    assert {tuple(r) for r in graph_jobs.reciprocal_links(spark, folder).collect()} == want
+    cat = re.compile(r"\[\[Category:([^\]|]+)")
+    links = Counter(c for _, _, x in arts for c in cat.findall(x))
+    titles = {}
+    for _, t, x in arts:
+        for c in cat.findall(x):
+            titles.setdefault(c, set()).add(t)
+    got = {tuple(r) for r in graph_jobs.category_sizes(spark, folder).collect()}
+    assert got == {(c, len(titles[c]), n) for c, n in links.items()}
+    assert got
