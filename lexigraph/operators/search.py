@@ -3,8 +3,8 @@
 Term hits are found by an equi-join of article tokens to the (small) table of
 query terms, so the work grows with the number of tokens, not with articles
 times queries.  Identical ``(title, text)`` records are recognised by a
-SHA-256 digest; their hits are divided by the record multiplicity, so texts
-are never shuffled to deduplicate them.  Only ``query_term_counts``, whose
+SHA-256 digest and counted once through their token positions, so texts are
+never shuffled to deduplicate them.  Only ``query_term_counts``, whose
 result holds every query-article pair with zeros included, pairs all
 articles with all queries.
 """
@@ -75,22 +75,22 @@ def _records(articles: DataFrame) -> DataFrame:
 def term_hits(articles: DataFrame, valid: DataFrame) -> DataFrame:
     """Per query and distinct record with a hit: ``query_id``, ``title``, ``digest``, ``counts``.
 
-    ``counts`` maps a term index to its number of token matches.
+    ``counts`` maps a term index to its number of token matches.  Tokens keep
+    their position in the text, and identical records yield identical
+    ``(title, digest, position)`` hits, so counting distinct positions counts
+    each distinct record once from a single pass over the articles.
     """
-    recs = _records(articles)
-    tokens = recs.select(
-        "title", "digest", F.explode(all_matches("text", P.SEARCH_WORD)).alias("token")
-    ).select("title", "digest", ascii_lower("token").alias("term"))
+    tokens = _records(articles).select(
+        "title", "digest", F.posexplode(all_matches("text", P.SEARCH_WORD)).alias("pos", "token")
+    ).select("title", "digest", "pos", ascii_lower("token").alias("term"))
     hits = (
         tokens.join(query_terms(valid), "term")
+        .select("query_id", "idx", "title", "digest", "pos")
+        .distinct()
         .groupBy("query_id", "idx", "title", "digest")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    mult = recs.groupBy("title", "digest").agg(F.count(F.lit(1)).alias("m"))
-    per_term = hits.join(mult, ["title", "digest"]).select(
-        "query_id", "title", "digest", "idx", (F.col("n") / F.col("m")).cast("bigint").alias("n")
-    )
-    return per_term.groupBy("query_id", "title", "digest").agg(
+    return hits.groupBy("query_id", "title", "digest").agg(
         F.map_from_entries(F.collect_list(F.struct("idx", "n"))).alias("counts")
     )
 
