@@ -136,3 +136,9 @@ def category_sizes(articles: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(F.count(F.lit(1)).alias("n_articles"), F.sum("c").cast("bigint").alias("n_links"))
     )
+
+
+def out_degree(graph: DataFrame, min_one: bool = False) -> DataFrame:
+    """``title``, ``out_degree`` per row; ``min_one`` counts an empty list as one link."""
+    n = F.size("links").cast("bigint")
+    return graph.select("title", (F.greatest(n, F.lit(1)) if min_one else n).alias("out_degree"))

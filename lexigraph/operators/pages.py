@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.functions import patterns as P
+from lexigraph.operators.text import word_frequencies
 
 PAGE_SCHEMA = "title string, revision array<struct<text:string>>, _corrupt_record string"
 PAGE_OPTIONS = {
@@ -141,3 +142,16 @@ def split_bad_records(page_xml: DataFrame, xml_col: str = "xml") -> tuple[DataFr
 def article_lines(articles: DataFrame) -> DataFrame:
     """Each article as the single line ``title TAB text``."""
     return articles.select(F.concat_ws("\t", "title", "text").alias("line"))
+
+
+def count_articles(wiki: DataFrame) -> DataFrame:
+    """One row: ``n_articles``, the parsed pages that are real articles."""
+    return wiki.agg(F.count_if(is_article()).cast("bigint").alias("n_articles"))
+
+
+def article_word_stats(articles: DataFrame) -> DataFrame:
+    """One row: ``n_words`` and ``n_unique`` over the ``title TAB text`` lines."""
+    return word_frequencies(article_lines(articles)).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_words"),
+        F.count(F.lit(1)).alias("n_unique"),
+    )

@@ -31,6 +31,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexigraph.operators.order import score_order
 from lexigraph.session import list_children, path_exists, run_folder
 
 RESET = 0.15
@@ -247,3 +248,13 @@ def normalize_ranks(ranks: DataFrame) -> DataFrame:
 
 def best_rank_per_title(ranks: DataFrame) -> DataFrame:
     return ranks.groupBy("title").agg(F.max("rank").alias("rank"))
+
+
+def person_ranks(ranks: DataFrame, persons: DataFrame) -> DataFrame:
+    """The ranks of the person titles, unchanged."""
+    return ranks.join(persons.select("title"), "title", "left_semi")
+
+
+def sort_by_score(df: DataFrame, score: str = "rank", key: str = "title") -> DataFrame:
+    """The whole table in descending score order (rounded to 9 places), ties by key."""
+    return df.orderBy(*score_order(score, key))

@@ -177,8 +177,7 @@ def person_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def person_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Global ranks of the person pages, unchanged."""
-    ranks = pagerank(spark, tables_dir)
-    return ranks.join(person_titles(spark, tables_dir), "title", "left_semi")
+    return ranking.person_ranks(pagerank(spark, tables_dir), person_titles(spark, tables_dir))
 
 
 def pagerank_restart(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,3 +122,27 @@ def topic_sets(topics: DataFrame, path_col: str = "path", title_col: str = "titl
 def read_topic_titles(spark: SparkSession, path: str) -> DataFrame:
     """One title per line as a set of distinct ``title`` values."""
     return read_lines(spark, path).select(F.col("line").alias("title")).distinct()
+
+
+def read_dump_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Page records ``path``, ``xml`` straight from dump files (plain or gzip).
+
+    The files are split at every ``<page>`` (Spark's text source with that
+    separator, so a large plain file is read in parallel splits); a chunk
+    holding a ``</page>`` yields ``<page>`` + its text up to the first
+    ``</page>`` + ``</page>``, with every run of control characters and
+    spaces around a line break removed, which joins the trimmed lines with no
+    separator.  Text before a file's first ``<page>`` is skipped when it holds
+    no ``</page>``.  Tags split across lines are found by the table-based
+    ``operators.dump.dump_page_records`` instead.
+    """
+    raw = (
+        spark.read.option("lineSep", "<page>")
+        .text(path)
+        .select("value", F.col("_metadata.file_path").alias("path"))
+    )
+    body = F.substring_index(F.col("value"), "</page>", 1)
+    joined = F.regexp_replace(body, r"[\x00-\x20]*[\r\n][\x00-\x20]*", "")
+    return raw.where(F.col("value").contains("</page>")).select(
+        "path", F.concat(F.lit("<page>"), joined, F.lit("</page>")).alias("xml")
+    )

@@ -91,3 +91,15 @@ def test_word_count_lines(spark, tmp_path):
     path = str(tmp_path / "counts")
     writers.write_tuple_text(df, path, "word", "n")
     assert sorted(r.value for r in spark.read.text(path).collect()) == ["(,80)", "(banner,1)"]
+
+
+def test_dump_file_reader(spark, tmp_path):
+    text = "<mediawiki>\n<page>\nlost\n  <page>\n    <title>A</title>\n<revision><text>one\n two</text></revision>\n</page>\n</page>\n<page>\ncut"
+    (tmp_path / "dump.xml").write_text(text)
+    with gzip.open(tmp_path / "dump2.xml.gz", "wt") as fh:
+        fh.write(text.replace("A", "B"))
+    got = sorted(r.xml for r in readers.read_dump_pages(spark, str(tmp_path)).collect())
+    assert got == [
+        "<page><title>A</title><revision><text>onetwo</text></revision></page>",
+        "<page><title>B</title><revision><text>onetwo</text></revision></page>",
+    ]

@@ -105,3 +105,9 @@ def test_reciprocal_links_and_categories(spark):
     got = {tuple(r) for r in graph_jobs.category_sizes(spark, folder).collect()}
     assert got == {(c, len(titles[c]), n) for c, n in links.items()}
     assert got
+
+
+def test_out_degree_min_one(spark):
+    g = spark.createDataFrame([("A", ["B", "B"]), ("F", [])], "title string, links array<string>")
+    assert sorted(tuple(r) for r in ops.out_degree(g).collect()) == [("A", 2), ("F", 0)]
+    assert sorted(tuple(r) for r in ops.out_degree(g, min_one=True).collect()) == [("A", 2), ("F", 1)]

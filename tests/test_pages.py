@@ -120,3 +120,13 @@ def test_article_tsv_round_trip(spark):
         "title", F.translate("text", "\r\n", "  ").alias("text")
     )
     assert bag(page_jobs.read_article_tsv(spark, folder).collect()) == bag(arts.collect())
+
+
+def test_article_count_and_word_stats(spark):
+    folder = data_dir("sf0.01")
+    parsed = page_jobs.parsed_pages(spark, folder)
+    arts = ops.filter_articles(parsed)
+    assert ops.count_articles(parsed).first().n_articles == arts.count()
+    stats = ops.article_word_stats(arts).first()
+    job = page_jobs.wiki_article_job(spark, folder).first()
+    assert (stats.n_words, stats.n_unique) == (job.n_words, job.n_unique)
