@@ -42,9 +42,6 @@ SEARCH_WORD = r"[A-Za-z0-9_]+"
 # Leading or trailing characters U+0000 to U+0020, as Java's String.trim drops.
 EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
-# An adjacency tuple: the shortest title that lets the rest be links.
-ADJACENCY_LINE = r"(?s)^\((.*?),(\[\[.*\]\])?\)\z"
-
 # A finite decimal number: sign, digits, optional fraction and exponent.
 DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 

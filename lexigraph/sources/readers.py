@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.functions import patterns as P
 from lexigraph.functions.text import parse_decimal, strip_brackets
 
 
