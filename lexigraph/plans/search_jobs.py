@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexigraph.operators import ranking
 from lexigraph.operators import search as ops
+from lexigraph.operators.links import link_graph
 from lexigraph.plans.graph_jobs import given_ranks, page_graph
 from lexigraph.plans.page_jobs import articles_of
 from lexigraph.session import load_table, run_folder
@@ -67,11 +68,15 @@ def search_engine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flagship_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten best articles per query, ranking pages by PageRank over their own links."""
-    ranks = ranking.pagerank(spark, page_graph(spark, tables_dir))
-    return run_search(
-        articles_of(spark, tables_dir),
-        load_table(spark, tables_dir, "search_queries"),
-        ranks,
-        run_folder(spark, "flagship"),
+    """Ten best articles per query, ranking pages by PageRank over their own links.
+
+    The articles are parsed once and staged as Parquet; the link graph and
+    the term scoring both read the staged rows.
+    """
+    out = run_folder(spark, "flagship")
+    articles_of(spark, tables_dir).select("title", "text").write.mode("errorifexists").parquet(
+        f"{out}/articles"
     )
+    articles = spark.read.parquet(f"{out}/articles")
+    ranks = ranking.pagerank(spark, link_graph(articles), state_dir=f"{out}/rank_state")
+    return run_search(articles, load_table(spark, tables_dir, "search_queries"), ranks, out)
