@@ -258,3 +258,38 @@ def person_ranks(ranks: DataFrame, persons: DataFrame) -> DataFrame:
 def sort_by_score(df: DataFrame, score: str = "rank", key: str = "title") -> DataFrame:
     """The whole table in descending score order (rounded to 9 places), ties by key."""
     return df.orderBy(*score_order(score, key))
+
+
+def rank_changes(spark: SparkSession, state_dir: str, start: DataFrame) -> DataFrame:
+    """Per saved round k: ``round``, ``max_change`` and ``n_ranked``.
+
+    ``max_change`` is the largest ``|rank_k(v) - rank_{k-1}(v)|`` over nodes
+    ranked in either round, a missing rank counting as 0; round 0 is
+    ``start`` (``title``) at 1.0.  Reads the rounds saved under ``state_dir``
+    by ``iterate_ranks(..., save_every=1)``.
+    """
+    saved = dict(_saved(spark, state_dir, "round"))
+    prev = start.select("title").distinct().withColumn("rank", F.lit(1.0))
+    parts = []
+    for k in sorted(saved):
+        cur = spark.read.parquet(saved[k])
+        if k - 1 in saved:
+            prev = spark.read.parquet(saved[k - 1])
+        elif k != 1:
+            continue
+        diff = prev.withColumnRenamed("rank", "_prev").join(cur, "title", "full_outer")
+        parts.append(
+            diff.agg(
+                F.lit(k).alias("round"),
+                F.max(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("_prev", F.lit(0.0)))).alias(
+                    "max_change"
+                ),
+                F.count("rank").alias("n_ranked"),
+            )
+        )
+    if not parts:
+        return spark.createDataFrame([], "round int, max_change double, n_ranked bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -188,6 +188,14 @@ def pagerank_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.pagerank(spark, graph, state_dir=state, save_every=1)
 
 
+def rank_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest per-node rank change of every PageRank round over the given graph."""
+    graph = adjacency_graph(spark, tables_dir)
+    state = run_folder(spark, "rank-convergence")
+    ranking.pagerank(spark, graph, state_dir=state, save_every=1)
+    return ranking.rank_changes(spark, state, graph.select("title"))
+
+
 def write_rank_tsv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranks saved as sorted gzip ``[[title]] TAB rank`` lines and read back."""
     out = run_folder(spark, "rank-tsv")

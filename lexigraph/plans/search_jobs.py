@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lexigraph.operators import ranking
 from lexigraph.operators import search as ops
 from lexigraph.operators.links import link_graph
-from lexigraph.plans.graph_jobs import given_ranks, page_graph
+from lexigraph.plans.graph_jobs import given_ranks
 from lexigraph.plans.page_jobs import articles_of
 from lexigraph.session import load_table, run_folder
 

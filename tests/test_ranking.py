@@ -96,3 +96,20 @@ def test_person_ranks_are_global_ranks(spark):
     persons = {r.title for r in graph_jobs.person_titles(spark, folder).collect()}
     got = {(r.title, r.rank) for r in graph_jobs.person_ranks(spark, folder).collect()}
     assert got == {(t, ranks[t]) for t in persons if t in ranks}
+
+
+def test_rank_changes_per_round(spark, hand, tmp_path):
+    import brute
+
+    state = str(tmp_path / "state")
+    ranking.pagerank(spark, hand, rounds=5, state_dir=state, save_every=1)
+    got = sorted(tuple(r) for r in ranking.rank_changes(spark, state, hand.select("title")).collect())
+    g = {r.title: r.links for r in hand.collect()}
+    prev = {t: 1.0 for t in g}
+    want = []
+    for k in range(1, 6):
+        cur = brute.pagerank(g, k)
+        keys = set(prev) | set(cur)
+        want.append((k, max(abs(cur.get(t, 0.0) - prev.get(t, 0.0)) for t in keys), len(cur)))
+        prev = cur
+    assert [(k, round(m, 9), n) for k, m, n in got] == [(k, round(m, 9), n) for k, m, n in want]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators import ranking
 from lexigraph.operators import search as ops
-from lexigraph.plans import search_jobs
+from lexigraph.plans import graph_jobs, search_jobs
 
 ARTICLES = [
     ("A", "Football colleague football."),
@@ -99,7 +99,7 @@ def test_flagship_matches_brute_force(spark):
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/page_lines.parquet").collect()]
     arts = brute.articles(rows)
     ranks = brute.pagerank(brute.graph(arts), 21)
-    got_ranks = {r.title: r.rank for r in search_jobs.ranking.pagerank(spark, search_jobs.page_graph(spark, folder)).collect()}
+    got_ranks = {r.title: r.rank for r in ranking.pagerank(spark, graph_jobs.page_graph(spark, folder)).collect()}
     assert got_ranks.keys() == ranks.keys()
     assert all(abs(got_ranks[t] - v) < 1e-9 for t, v in ranks.items())
     qrows = spark.read.parquet(f"{folder}/search_queries.parquet").collect()
