@@ -14,9 +14,11 @@ Execution plan:
   by node, so the next round's sort-merge join moves neither side: a round
   shuffles only the partially aggregated contributions (and, after a save,
   the rank vector once), never the edges.
-* Rank vectors are written every ``save_every`` rounds under ``state_dir``
-  (``round=NNNN.<token>``, a new folder per save), which cuts the lineage and lets a stopped run resume from
-  the last completed save instead of round 0.
+* Every ``save_every`` rounds the lineage is cut: with a ``state_dir`` the
+  rank vector is written there (``round=NNNN.<token>``, a new folder per
+  save), so a stopped run resumes from the last completed save instead of
+  round 0; without one it is checkpointed to the session's shared
+  checkpoint folder.
 * Topic resets join the per-node sums after aggregation, so the topic table
   never meets a skewed key.  Several rank vectors (one per topic set) run in
   the same loop keyed by a group column.
@@ -32,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.operators.order import score_order
-from lexigraph.session import list_children, path_exists, run_folder
+from lexigraph.session import checkpoint_root, list_children, path_exists
 
 RESET = 0.15
 DAMPING = 0.85
@@ -125,10 +127,17 @@ def iterate_ranks(
     ``reset``; with ``topics`` (``*group, title``) only its nodes do and the
     others get 0.  ``stop_after`` ends the run after that round, as an
     interruption would, leaving the saved state behind.
+
+    With ``state_dir`` every save is a Parquet folder there, and a later call
+    with the same folder resumes from the last completed one.  Without it the
+    lineage is cut by ``checkpoint()`` into the session's checkpoint folder,
+    which keeps the rank vector partitioned by node for the next round.
     """
-    state_dir = state_dir or run_folder(spark, "ranks")
+    resumable = state_dir is not None
+    if not resumable:
+        checkpoint_root(spark)
     keys = list(group)
-    done = _saved(spark, state_dir, "round")
+    done = _saved(spark, state_dir, "round") if resumable else []
     if done:
         current, path = done[-1]
         ranks = spark.read.parquet(path)
@@ -172,7 +181,10 @@ def iterate_ranks(
                     .alias("rank"),
                 )
             if current % save_every == 0 or current == last:
-                ranks = _save(ranks, state_dir, "round", current)
+                if resumable:
+                    ranks = _save(ranks, state_dir, "round", current)
+                else:
+                    ranks = ranks.checkpoint(eager=True)
     finally:
         cached.unpersist()
     return ranks
