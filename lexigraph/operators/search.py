@@ -152,3 +152,18 @@ def search_top_k(scores: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best titles of every query: ``query_id``, ``position``, ``title``, ``score``."""
     best = top_k_per_group(scores, "query_id", score_order("score", "title"), k)
     return best.select("query_id", "position", "title", "score")
+
+
+def query_coverage(articles: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per valid query: ``n_any`` and ``n_all``, the distinct article records
+    holding at least one of its terms and holding every one of them."""
+    hits = term_hits(articles, valid).join(valid.select("query_id", F.size("terms").alias("_n")), "query_id")
+    counted = hits.groupBy("query_id").agg(
+        F.count(F.lit(1)).alias("n_any"),
+        F.count_if(F.size("counts") == F.col("_n")).cast("bigint").alias("n_all"),
+    )
+    return valid.select("query_id").join(counted, "query_id", "left").select(
+        "query_id",
+        F.coalesce("n_any", F.lit(0)).cast("bigint").alias("n_any"),
+        F.coalesce("n_all", F.lit(0)).cast("bigint").alias("n_all"),
+    )

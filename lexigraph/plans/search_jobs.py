@@ -35,6 +35,11 @@ def cosine_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.cosine_scores(articles_of(spark, tables_dir), _valid(spark, tables_dir))
 
 
+def search_query_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct articles holding any and all terms of every valid query."""
+    return ops.query_coverage(articles_of(spark, tables_dir), _valid(spark, tables_dir))
+
+
 def blend_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cosine blended with the normalised given ranks."""
     norm = ranking.normalize_ranks(given_ranks(spark, tables_dir))

@@ -107,3 +107,25 @@ def test_flagship_matches_brute_force(spark):
     want = brute.top10(brute.cosines(arts, valid), brute.normalize(list(ranks.items())))
     got = [(r.query_id, r.position, r.title) for r in search_jobs.flagship_search(spark, folder).collect()]
     assert sorted(got) == sorted((q, p, t) for q, p, t, _ in want)
+
+
+def test_query_coverage(spark):
+    folder = data_dir("odd")
+    rows = [tuple(r) for r in spark.read.parquet(f"{folder}/page_lines.parquet").collect()]
+    docs = {(t, x) for _, t, x in brute.articles(rows)}
+    qrows = spark.read.parquet(f"{folder}/search_queries.parquet").collect()
+    want = {}
+    for r in qrows:
+        ok, terms, _ = brute.validate(r.query, r.weights)
+        if not ok:
+            continue
+        low = [brute.ascii_lower(t) for t in terms]
+        any_n = all_n = 0
+        for _, text in docs:
+            toks = {brute.ascii_lower(w) for w in brute.TOKEN.findall(text)}
+            hit = [t in toks for t in low]
+            any_n += any(hit)
+            all_n += all(hit)
+        want[r.query_id] = (any_n, all_n)
+    got = {r.query_id: (r.n_any, r.n_all) for r in search_jobs.search_query_coverage(spark, folder).collect()}
+    assert got == want
