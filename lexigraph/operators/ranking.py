@@ -38,6 +38,8 @@ from lexigraph.session import checkpoint_root, list_children, path_exists
 
 RESET = 0.15
 DAMPING = 0.85
+# Topic sets up to this many are broadcast when every node starts in each.
+GROUP_BROADCAST_ROWS = 10_000
 
 
 def pooled_adjacency(parsed: DataFrame, line_col: str = "line") -> DataFrame:
@@ -110,7 +112,7 @@ def _save(df: DataFrame, state_dir: str, prefix: str, n: int) -> DataFrame:
 def iterate_ranks(
     spark: SparkSession,
     edges: DataFrame,
-    start: DataFrame,
+    start: DataFrame | None,
     rounds: int,
     damping: float = DAMPING,
     reset: float = RESET,
@@ -119,11 +121,14 @@ def iterate_ranks(
     state_dir: str | None = None,
     save_every: int = 5,
     stop_after: int | None = None,
+    start_groups: DataFrame | None = None,
 ) -> DataFrame:
     """Run the rank rounds and return ``*group, title, rank`` after the last one.
 
     ``edges``: ``src``, ``dst``, ``w``.  ``start``: ``*group, title`` of the
-    nodes ranked 1.0 at round 0.  Without ``topics`` every ranked node gets
+    nodes ranked 1.0 at round 0, or ``None`` for the sources of ``edges``
+    (which gives the same ranks after one or more rounds), paired with every
+    row of ``start_groups`` (the distinct ``*group`` keys) when given.  Without ``topics`` every ranked node gets
     ``reset``; with ``topics`` (``*group, title``) only its nodes do and the
     others get 0.  ``stop_after`` ends the run after that round, as an
     interruption would, leaving the saved state behind.
@@ -141,15 +146,24 @@ def iterate_ranks(
     if done:
         current, path = done[-1]
         ranks = spark.read.parquet(path)
-    else:
-        current = 0
-        ranks = start.select(*keys, "title").distinct().withColumn("rank", F.lit(1.0))
-
     # Edges arrive hash-partitioned by ``src`` (see ``weighted_edges``); a lost
     # cached partition is recomputed from the graph.
     cached = edges.select("src", "dst", "w").sortWithinPartitions("src").persist(
         StorageLevel.MEMORY_AND_DISK
     )
+    if not done:
+        current = 0
+        if start is None:
+            # Nodes without out-links give nothing to round 1, so the sources of
+            # the cached edges are all the round-0 nodes that matter; they are
+            # already partitioned by node.
+            start = cached.select(F.col("src").alias("title")).distinct()
+            if start_groups is not None:
+                # One rank vector per group: the pairs are the result's own size.
+                n_groups = start_groups.count()
+                groups = F.broadcast(start_groups) if n_groups <= GROUP_BROADCAST_ROWS else start_groups
+                start = start.crossJoin(groups)
+        ranks = start.select(*keys, "title").distinct().withColumn("rank", F.lit(1.0))
     if topics is not None:
         flags = topics.select(*keys, F.col("title").alias("dst")).distinct().withColumn(
             "_topic", F.lit(True)
@@ -204,7 +218,7 @@ def pagerank(
     return iterate_ranks(
         spark,
         weighted_edges(graph),
-        graph.select("title"),
+        graph.select("title") if rounds == 0 else None,
         rounds,
         damping,
         reset,
@@ -226,11 +240,11 @@ def topic_pagerank(
     save_every: int = 5,
 ) -> DataFrame:
     """Topic-sensitive PageRank; with ``group`` one vector per topic set."""
-    if group:
-        sets = topics.select(*group).distinct()
-        start = sets.crossJoin(graph.select("title"))
+    if rounds == 0:
+        titles = graph.select("title")
+        start = topics.select(*group).distinct().crossJoin(titles) if group else titles
     else:
-        start = graph.select("title")
+        start = None
     return iterate_ranks(
         spark,
         weighted_edges(graph),
@@ -242,6 +256,7 @@ def topic_pagerank(
         group=group,
         state_dir=state_dir,
         save_every=save_every,
+        start_groups=topics.select(*group).distinct() if group else None,
     )
 
 

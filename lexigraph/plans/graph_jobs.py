@@ -35,6 +35,17 @@ def page_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_ops.link_graph(articles_of(spark, tables_dir))
 
 
+def staged_page_graph(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """The page graph written once to a fresh folder and read back.
+
+    Jobs that use the graph several times read the written rows, so the XML
+    is parsed once whatever the plan reuses.
+    """
+    folder = run_folder(spark, label)
+    page_graph(spark, tables_dir).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link targets of every article row in text order."""
     return link_ops.extract_links(articles_of(spark, tables_dir))
@@ -64,7 +75,7 @@ def link_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dangling_link_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return link_ops.dangling_link_targets(page_graph(spark, tables_dir))
+    return link_ops.dangling_link_targets(staged_page_graph(spark, tables_dir, "dangling"))
 
 
 def articles_without_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +87,7 @@ def distinct_link_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return link_ops.link_graph_summary(page_graph(spark, tables_dir))
+    return link_ops.link_graph_summary(staged_page_graph(spark, tables_dir, "graph-summary"))
 
 
 def out_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +96,7 @@ def out_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article pairs of the page graph that link to each other."""
-    return link_ops.reciprocal_links(page_graph(spark, tables_dir))
+    return link_ops.reciprocal_links(staged_page_graph(spark, tables_dir, "reciprocal"))
 
 
 def category_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
