@@ -26,8 +26,14 @@ def validate_search_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def query_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Term counts of every valid query in every distinct article."""
-    return ops.query_term_counts(articles_of(spark, tables_dir), _valid(spark, tables_dir))
+    """Term counts of every valid query in every distinct article.
+
+    The articles feed both the record list and the term hits, so they are
+    parsed once and staged.
+    """
+    folder = run_folder(spark, "term-counts")
+    articles_of(spark, tables_dir).select("title", "text").write.mode("errorifexists").parquet(folder)
+    return ops.query_term_counts(spark.read.parquet(folder), _valid(spark, tables_dir))
 
 
 def cosine_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
