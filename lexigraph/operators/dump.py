@@ -162,7 +162,7 @@ def dump_page_records(dump_lines: DataFrame, n_chunks: int | None = None) -> Dat
     return stitch_records(scan_dump_chunks(dump_lines, n))
 
 
-# DuckDB reference SQL over a view ``dump_lines``: join each file's trimmed
+# DuckDB SQL over a view ``dump_lines``: join each file's trimmed
 # lines, split at every ``<page>`` and keep the pieces holding a ``</page>``.
 _TRIMMED = r"regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 

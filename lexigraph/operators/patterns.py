@@ -116,7 +116,7 @@ FROM m, range(1, len(ms) + 1) AS r(i)
 """
 
 
-# DuckDB reference SQL over a view ``text_lines``.
+# DuckDB SQL over a view ``text_lines``.
 EXTRACT_QUOTATIONS_SQL = _extract_sql('"[^"]*"')
 EXTRACT_YEARS_SQL = _extract_sql("[0-9]{4}")
 EXTRACT_DATES_SQL = _extract_sql(_DUCK_DATE)

@@ -113,7 +113,7 @@ def approx_unique_words(lines: DataFrame, rsd: float = 0.01, line_col: str = "li
     )
 
 
-# DuckDB reference SQL over a view ``text_lines``.  ``WORDS`` gives the word
+# DuckDB SQL over a view ``text_lines``.  ``WORDS`` gives the word
 # list of each line by the same rule as ``word_array``.
 WORDS_SQL = """
   SELECT *, CASE WHEN s = '' THEN ['']

@@ -256,7 +256,7 @@ def topic_pagerank_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("path", "title", "rank")
 
 
-# ---- DuckDB reference SQL over views of the tables ------------------------------
+# ---- DuckDB SQL over views of the tables ------------------------------
 
 _ADJ = r"(?s)^\((.*?),(\[\[.*\]\])?\)$"
 _STRIP = r"regexp_replace(regexp_replace(x, '^\[\[', ''), '\]\]$', '')"

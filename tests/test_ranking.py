@@ -1,4 +1,4 @@
-"""PageRank and topic PageRank on the hand graph and against reference SQL."""
+"""PageRank and topic PageRank on the hand graph and against DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Word rules on hand-sized lines and word statistics against reference SQL."""
+"""Word rules on hand-sized lines and word statistics against DuckDB SQL."""
 
 from __future__ import annotations
 
