@@ -41,14 +41,14 @@ def test_tags_split_across_lines_and_tasks(spark):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("chunks", [4, 37])
-def test_records_match_reference_sql(spark, scale, chunks):
+def test_records_match_duckdb_sql(spark, scale, chunks):
     con = duck(data_dir(scale))
     lines = spark.read.parquet(f"{data_dir(scale)}/dump_lines.parquet")
     want = bag(con.execute(ops.DUMP_TO_PAGE_RECORDS_SQL).fetchall())
     assert bag(ops.dump_page_records(lines, chunks).collect()) == want
 
 
-def test_dump_jobs_match_reference_sql(spark, duck_small):
+def test_dump_jobs_match_duckdb_sql(spark, duck_small):
     folder = data_dir("sf0.01")
     assert_matches_sql(dump_jobs.count_dump_pages(spark, folder), duck_small, ops.COUNT_DUMP_PAGES_SQL)
     assert_matches_sql(dump_jobs.dump_to_page_records(spark, folder), duck_small, ops.DUMP_TO_PAGE_RECORDS_SQL)

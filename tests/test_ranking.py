@@ -79,7 +79,7 @@ def test_restart_resumes_from_saved_round(spark, hand, tmp_path):
         (graph_jobs.write_rank_tsv_roundtrip, graph_jobs.PAGERANK_SQL),
     ],
 )
-def test_rank_jobs_match_reference_sql(spark, duck_small, fn, sql):
+def test_rank_jobs_match_duckdb_sql(spark, duck_small, fn, sql):
     assert_matches_sql(fn(spark, data_dir("sf0.01")), duck_small, sql)
 
 

@@ -72,7 +72,7 @@ def test_results_survive_repartitioning(spark):
         (text_jobs.union_corpora, ops.UNION_CORPORA_SQL),
     ],
 )
-def test_word_jobs_match_reference_sql(spark, duck_small, fn, sql):
+def test_word_jobs_match_duckdb_sql(spark, duck_small, fn, sql):
     assert_matches_sql(fn(spark, data_dir("sf0.01")), duck_small, sql)
 
 
