@@ -38,6 +38,8 @@ from lexigraph.session import checkpoint_root, list_children, path_exists
 
 RESET = 0.15
 DAMPING = 0.85
+# Edges per cached partition of the rank loop.
+EDGES_PER_PARTITION = 1_000_000
 # Topic sets up to this many are broadcast when every node starts in each.
 GROUP_BROADCAST_ROWS = 10_000
 
@@ -59,18 +61,16 @@ def pooled_adjacency(parsed: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def weighted_edges(graph: DataFrame, n_parts: int | None = None) -> DataFrame:
+def weighted_edges(graph: DataFrame) -> DataFrame:
     """Distinct edges ``src``, ``dst``, ``w`` (multiplicity over out-degree).
 
-    The graph rows are hash-partitioned by title into ``n_parts`` partitions
-    (default: the session's shuffle partitions) before their lists are
-    exploded, so the edge aggregation needs no further exchange and the
-    edges come out partitioned by ``src``, as the rank loop wants them.
+    The graph rows are hash-partitioned by title (adaptive execution sizes
+    that shuffle) before their lists are exploded, so the edge aggregation
+    needs no further exchange.
     """
-    n = n_parts or int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     occ = (
         graph.where(F.col("out_degree") > 0)
-        .repartition(n, "title")
+        .repartition("title")
         .select(F.col("title").alias("src"), F.explode("links").alias("dst"), "out_degree")
     )
     return occ.groupBy("src", "dst").agg(
@@ -146,31 +146,43 @@ def iterate_ranks(
     if done:
         current, path = done[-1]
         ranks = spark.read.parquet(path)
-    # Edges arrive hash-partitioned by ``src`` (see ``weighted_edges``); a lost
-    # cached partition is recomputed from the graph.
-    cached = edges.select("src", "dst", "w").sortWithinPartitions("src").persist(
-        StorageLevel.MEMORY_AND_DISK
+    # The edges are counted once and cached hash-partitioned by ``src`` into a
+    # number of partitions sized from that count; the rounds run with the
+    # same number of shuffle partitions, so every round's aggregation leaves
+    # the rank vector partitioned like the edges.  A lost cached partition is
+    # recomputed from the graph.
+    staged = edges.select("src", "dst", "w").persist(StorageLevel.MEMORY_AND_DISK)
+    n_edges = staged.count()
+    n_parts = max(spark.sparkContext.defaultParallelism, -(-n_edges // EDGES_PER_PARTITION))
+    cached = (
+        staged.repartition(n_parts, "src")
+        .sortWithinPartitions("src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    if not done:
-        current = 0
-        if start is None:
-            # Nodes without out-links give nothing to round 1, so the sources of
-            # the cached edges are all the round-0 nodes that matter; they are
-            # already partitioned by node.
-            start = cached.select(F.col("src").alias("title")).distinct()
-            if start_groups is not None:
-                # One rank vector per group: the pairs are the result's own size.
-                n_groups = start_groups.count()
-                groups = F.broadcast(start_groups) if n_groups <= GROUP_BROADCAST_ROWS else start_groups
-                start = start.crossJoin(groups)
-        ranks = start.select(*keys, "title").distinct().withColumn("rank", F.lit(1.0))
-    if topics is not None:
-        flags = topics.select(*keys, F.col("title").alias("dst")).distinct().withColumn(
-            "_topic", F.lit(True)
-        )
-
+    cached.count()
+    staged.unpersist()
+    saved_partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n_parts))
     last = rounds if stop_after is None else min(rounds, stop_after)
     try:
+        if not done:
+            current = 0
+            if start is None:
+                # Nodes without out-links give nothing to round 1, so the sources of
+                # the cached edges are all the round-0 nodes that matter; they are
+                # already partitioned by node.
+                start = cached.select(F.col("src").alias("title")).distinct()
+                if start_groups is not None:
+                    # One rank vector per group: the pairs are the result's own size.
+                    n_groups = start_groups.count()
+                    groups = F.broadcast(start_groups) if n_groups <= GROUP_BROADCAST_ROWS else start_groups
+                    start = start.crossJoin(groups)
+            ranks = start.select(*keys, "title").distinct().withColumn("rank", F.lit(1.0))
+        if topics is not None:
+            flags = topics.select(*keys, F.col("title").alias("dst")).distinct().withColumn(
+                "_topic", F.lit(True)
+            )
+
         while current < last:
             current += 1
             # A sort-merge join against the edges cached by ``src``: the rank
@@ -200,6 +212,7 @@ def iterate_ranks(
                 else:
                     ranks = ranks.checkpoint(eager=True)
     finally:
+        spark.conf.set("spark.sql.shuffle.partitions", saved_partitions)
         cached.unpersist()
     return ranks
 
