@@ -134,12 +134,19 @@ def _stitch(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"path": [path] * len(out), "xml": out}, columns=["path", "xml"], dtype=object)
 
 
-def scan_dump_chunks(dump_lines: DataFrame, n_chunks: int) -> DataFrame:
-    """Range-partition trimmed lines into ``n_chunks`` ordered chunks and scan each."""
+def scan_dump_chunks(dump_lines: DataFrame, n_chunks: int | None = None) -> DataFrame:
+    """Range-partition trimmed lines into ordered chunks and scan each.
+
+    Without ``n_chunks`` adaptive execution sizes the chunks; it only merges
+    neighbouring ranges, so task order stays file order.
+    """
     trimmed = dump_lines.select("path", "line_no", java_trim("line").alias("t"))
-    ordered = trimmed.repartitionByRange(n_chunks, "path", "line_no").sortWithinPartitions(
-        "path", "line_no"
+    ranged = (
+        trimmed.repartitionByRange(n_chunks, "path", "line_no")
+        if n_chunks
+        else trimmed.repartitionByRange("path", "line_no")
     )
+    ordered = ranged.sortWithinPartitions("path", "line_no")
     return ordered.mapInPandas(_scan_chunks, SCAN_SCHEMA)
 
 
@@ -157,9 +164,7 @@ def stitch_records(scanned: DataFrame) -> DataFrame:
 
 def dump_page_records(dump_lines: DataFrame, n_chunks: int | None = None) -> DataFrame:
     """``path``, ``xml`` of every complete page record (unstaged; see ``scan_dump_chunks``)."""
-    spark = dump_lines.sparkSession
-    n = n_chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return stitch_records(scan_dump_chunks(dump_lines, n))
+    return stitch_records(scan_dump_chunks(dump_lines, n_chunks))
 
 
 # DuckDB SQL over a view ``dump_lines``: join each file's trimmed

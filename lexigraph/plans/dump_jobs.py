@@ -40,8 +40,7 @@ def run_dump_records(spark: SparkSession, dump_lines: DataFrame, out_dir: str) -
     lines to ``<out_dir>/pages`` and the per-file page-opening counts as
     ``(path,n)`` lines to ``<out_dir>/page_counts``.
     """
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ops.scan_dump_chunks(dump_lines, n).write.mode("errorifexists").parquet(f"{out_dir}/scan")
+    ops.scan_dump_chunks(dump_lines).write.mode("errorifexists").parquet(f"{out_dir}/scan")
     records = ops.stitch_records(spark.read.parquet(f"{out_dir}/scan"))
     records.write.mode("errorifexists").parquet(f"{out_dir}/records")
     staged = spark.read.parquet(f"{out_dir}/records")
