@@ -71,26 +71,32 @@ def link_graph_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-links of every target: occurrences and distinct linking titles."""
     return link_ops.link_in_degree(page_graph(spark, tables_dir))
 
 
 def dangling_link_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link targets that are not article titles, with their occurrences."""
     return link_ops.dangling_link_targets(staged_page_graph(spark, tables_dir, "dangling"))
 
 
 def articles_without_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article titles with no out-links."""
     return link_ops.articles_without_links(page_graph(spark, tables_dir))
 
 
 def distinct_link_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (title, target) pairs with their multiplicities."""
     return link_ops.distinct_link_pairs(page_graph(spark, tables_dir))
 
 
 def link_graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of page-graph counts."""
     return link_ops.link_graph_summary(staged_page_graph(spark, tables_dir, "graph-summary"))
 
 
 def out_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of article titles per out-degree."""
     return link_ops.out_degree_distribution(page_graph(spark, tables_dir))
 
 
