@@ -142,3 +142,18 @@ def out_degree(graph: DataFrame, min_one: bool = False) -> DataFrame:
     """``title``, ``out_degree`` per row; ``min_one`` counts an empty list as one link."""
     n = F.size("links").cast("bigint")
     return graph.select("title", (F.greatest(n, F.lit(1)) if min_one else n).alias("out_degree"))
+
+
+def adjacency_lists(titles: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each title's targets in ``pos`` order from ``title, pos, target`` rows.
+
+    Titles without edges get an empty list; ``out_degree`` counts the entries.
+    """
+    lists = edges.groupBy("title").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("pos", "target"))), lambda e: e["target"]).alias(
+            "links"
+        )
+    )
+    joined = titles.select("title").distinct().join(lists, "title", "left")
+    links = F.coalesce(F.col("links"), F.array().cast("array<string>"))
+    return joined.select("title", links.alias("links"), F.size(links).cast("bigint").alias("out_degree"))

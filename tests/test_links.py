@@ -111,3 +111,10 @@ def test_out_degree_min_one(spark):
     g = spark.createDataFrame([("A", ["B", "B"]), ("F", [])], "title string, links array<string>")
     assert sorted(tuple(r) for r in ops.out_degree(g).collect()) == [("A", 2), ("F", 0)]
     assert sorted(tuple(r) for r in ops.out_degree(g, min_one=True).collect()) == [("A", 2), ("F", 1)]
+
+
+def test_adjacency_lists_from_edges(spark):
+    titles = spark.createDataFrame([("A",), ("B",), ("F",)], "title string")
+    edges = spark.createDataFrame([("A", 2, "C"), ("A", 1, "B"), ("A", 3, "B"), ("B", 1, "A")], "title string, pos int, target string")
+    got = {r.title: (r.links, r.out_degree) for r in ops.adjacency_lists(titles, edges).collect()}
+    assert got == {"A": (["B", "C", "B"], 3), "B": (["A"], 1), "F": ([], 0)}
