@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from conftest import assert_matches_sql, bag, data_dir, duck
 
 from lexigraph.operators import dump as ops
 from lexigraph.operators.pages import parse_pages
 from lexigraph.plans import dump_jobs
+from lexigraph.sources.readers import read_dump_pages
 
 DUMP = [
     "<mediawiki>", "<page>", "lost", "  <page>", "    <title>A</title>",
@@ -69,3 +72,16 @@ def test_dump_to_ranked_search_shape(spark):
         assert len(rows) <= 10
         scores = [round(r.score, 9) for r in rows]
         assert scores == sorted(scores, reverse=True)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_file_reader_matches_table_cutter(spark, tmp_path, scale):
+    lines = spark.read.parquet(f"{data_dir(scale)}/dump_lines.parquet")
+    files = {}
+    for r in lines.orderBy("path", "line_no").collect():
+        files.setdefault(r.path, []).append(r.line)
+    for i, (path, rows) in enumerate(sorted(files.items())):
+        (tmp_path / f"dump{i}.xml").write_text("\n".join(rows) + "\n")
+    got = Counter(r.xml for r in read_dump_pages(spark, str(tmp_path)).collect())
+    want = Counter(r.xml for r in ops.dump_page_records(lines).collect())
+    assert got == want
