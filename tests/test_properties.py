@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tempfile
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from lexigraph.functions import patterns as P
 from lexigraph.operators import patterns, text
 from lexigraph.operators.links import extract_links
+from lexigraph.sources import readers, writers
 
 # Pieces chosen to hit the rules' edges: month names and near misses, digits,
 # quotes, separators, and letters whose full Unicode lower-casing is ASCII.
@@ -77,3 +79,29 @@ def test_link_rule(spark, texts):
         got.setdefault(int(r.title), []).append((r.pos, r.target))
     for i, s in enumerate(texts):
         assert [t for _, t in sorted(got.get(i, []))] == targets(s), repr(s)
+
+
+NAME_PIECES = ["A", "b", " ", ",", "(", ")", "[[", "]]", "[", "]", "ö", "&", "|"]
+name = st.lists(st.sampled_from(NAME_PIECES), max_size=8).map("".join)
+title = name.filter(lambda t: ",[[" not in t)
+rows = st.lists(st.tuples(title, st.lists(name, max_size=5)), min_size=1, max_size=20, unique_by=lambda r: r[0])
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows)
+def test_adjacency_round_trip(spark, graph_rows):
+    folder = tempfile.mkdtemp(prefix="adjacency-")
+    df = spark.createDataFrame(graph_rows, "title string, links array<string>")
+    writers.write_adjacency(df, f"{folder}/out")
+    got = sorted((r.title, r.links) for r in readers.read_adjacency(spark, f"{folder}/out").collect())
+    assert got == sorted(graph_rows)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(title, st.floats(allow_nan=False, allow_infinity=False)), min_size=1, max_size=30))
+def test_rank_lines_round_trip_bit_identical(spark, ranks):
+    folder = tempfile.mkdtemp(prefix="ranks-")
+    df = spark.createDataFrame(ranks, "title string, rank double")
+    writers.write_tsv(df, f"{folder}/out", writers.rank_line(), "gzip")
+    got = sorted((r.title, r.rank) for r in readers.read_ranks(spark, f"{folder}/out").collect())
+    assert got == sorted((t, float(r)) for t, r in ranks)
