@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from lexigraph.functions import patterns as P
 from lexigraph.operators import patterns, text
 from lexigraph.operators.links import extract_links
+from lexigraph.operators.order import global_position, score_order
 from lexigraph.sources import readers, writers
 
 # Pieces chosen to hit the rules' edges: month names and near misses, digits,
@@ -105,3 +106,14 @@ def test_rank_lines_round_trip_bit_identical(spark, ranks):
     writers.write_tsv(df, f"{folder}/out", writers.rank_line(), "gzip")
     got = sorted((r.title, r.rank) for r in readers.read_ranks(spark, f"{folder}/out").collect())
     assert got == sorted((t, float(r)) for t, r in ranks)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(name, st.sampled_from([0.1, 0.5, 1.0, 2.0, 1.0000000001])), min_size=1, max_size=60))
+def test_global_positions_are_dense_and_ordered(spark, rows):
+    df = spark.createDataFrame(rows, "title string, rank double").repartition(5)
+    got = sorted((r.position, r.title, r.rank) for r in global_position(spark, df, score_order("rank", "title")).collect())
+    want = sorted(rows, key=lambda r: (-round(r[1], 9), r[0].encode("utf-8")))
+    assert [p for p, _, _ in got] == list(range(1, len(rows) + 1))
+    # Rows equal in title and rounded rank may come in either order.
+    assert [(t, round(r, 9)) for _, t, r in got] == [(t, round(r, 9)) for t, r in want]
