@@ -13,6 +13,8 @@ restarts where it left off and each input row counts once:
   aggregates in the state store.  Each micro-batch writes only the keys it
   changed, to a new folder named after its batch id; the current table is,
   per key, the row of the latest batch, so a replayed batch changes nothing.
+  ``compact_deltas`` folds the deltas into one table that later reads start
+  from.
 """
 
 from __future__ import annotations
@@ -146,13 +148,27 @@ def _delta_writer(out_dir: str):
     return write
 
 
+def _completed(spark: SparkSession, out_dir: str, kind: str) -> list[tuple[int, str]]:
+    """Completed ``<kind><batch id>-<token>`` folders under ``out_dir`` as (batch id, path)."""
+    found = []
+    for n in list_children(spark, out_dir):
+        m = re.fullmatch(kind + r"(\d{10})-[0-9a-f]+", n)
+        if m and path_exists(spark, f"{out_dir}/{n}/_SUCCESS"):
+            found.append((int(m.group(1)), f"{out_dir}/{n}"))
+    return sorted(found)
+
+
 def read_latest(spark: SparkSession, out_dir: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The current table of a delta folder: per key, the row of the latest batch."""
-    folders = [
-        f"{out_dir}/{n}"
-        for n in list_children(spark, out_dir)
-        if re.fullmatch(r"b\d{10}-[0-9a-f]+", n) and path_exists(spark, f"{out_dir}/{n}/_SUCCESS")
-    ]
+    """The current table of a delta folder: per key, the row of the latest batch.
+
+    Reading starts from the newest compaction (see ``compact_deltas``), if
+    any, and applies only the deltas of later batches.
+    """
+    compactions = _completed(spark, out_dir, "c")
+    since = compactions[-1][0] if compactions else -1
+    folders = [p for b, p in _completed(spark, out_dir, "b") if b > since]
+    if compactions:
+        folders.append(compactions[-1][1])
     if not folders:
         return spark.createDataFrame([], schema)
     rows = spark.read.parquet(*folders)
@@ -168,6 +184,20 @@ def read_latest(spark: SparkSession, out_dir: str, keys: list[str], schema: T.St
     return latest.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def compact_deltas(spark: SparkSession, out_dir: str, keys: list[str], schema: T.StructType) -> None:
+    """Write the current table once, tagged with the latest batch id.
+
+    Later reads start from it instead of replaying every delta; nothing is
+    removed, so the older folders stay until their owner deletes them.
+    """
+    deltas = _completed(spark, out_dir, "b")
+    if not deltas:
+        return
+    upto = deltas[-1][0]
+    current = read_latest(spark, out_dir, keys, schema).withColumn("_batch", F.lit(upto).cast("bigint"))
+    current.write.mode("errorifexists").parquet(f"{out_dir}/c{upto:010d}-{uuid.uuid4().hex[:8]}")
+
+
 PATTERN_COUNT_SCHEMA = T.StructType(
     [T.StructField(n, T.LongType()) for n in ("n_quotations", "n_years", "n_dates")]
 )

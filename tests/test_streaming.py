@@ -74,3 +74,16 @@ def test_running_counts_with_restart(spark, tmp_path, kind):
 
 def test_counts_before_any_input(spark, tmp_path):
     assert tuple(S.current_pattern_counts(spark, str(tmp_path / "none")).first()) == (0, 0, 0)
+
+
+def test_compaction_keeps_the_current_table(spark, tmp_path):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/text_lines.parquet")
+    parts = split_into_files(lines, str(tmp_path / "parts"), 3)
+    inbox, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for i in range(2):
+        feed(spark, parts[i : i + 1], inbox)
+        S.stream_word_frequencies(S.read_stream(spark, inbox, S.TEXT_LINES_SCHEMA), out, ck)
+    S.compact_deltas(spark, out, ["word"], S.WORD_COUNT_SCHEMA)
+    feed(spark, parts[2:], inbox)
+    S.stream_word_frequencies(S.read_stream(spark, inbox, S.TEXT_LINES_SCHEMA), out, ck)
+    assert bag(S.current_word_frequencies(spark, out).collect()) == bag(text.word_frequencies(lines).collect())
