@@ -4,10 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import exact_dedup, language_id, line_dedup, packing, secrets, simhash, token_counts
+from lexigraph.llm import (
+    chunk_dedup,
+    decontamination,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    packing,
+    secrets,
+    simhash,
+    spans,
+    suffix_dedup,
+    token_counts,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,6 +42,32 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return secrets.secret_report(secrets.find_secrets(_table(spark, tables_dir, "documents")))
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, exactly or with up to a tenth of it edited."""
+    return decontamination.benchmark_matches(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def _removed(spans_column: str) -> list[Column]:
+    """Numbers of removed bytes and of removed runs."""
+    sizes = F.aggregate(spans_column, F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return [F.coalesce(sizes, F.lit(0)).alias("n_removed"),
+            F.when(F.col(spans_column).isNull(), 0).otherwise(F.size(spans_column)).cast("long").alias("n_spans")]
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier document holds."""
+    found = suffix_dedup.drop_repeated_strings(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("doc.text"), F.lit(0)).cast("long").alias("n_bytes")
+    return found.select("doc.doc_id", n_bytes, *_removed("spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the content-defined chunks that an earlier document holds."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = spans.remove_spans(docs, chunk_dedup.repeated_chunks(docs))
+    return found.select("doc.doc_id", F.decode("kept", "UTF-8").alias("text"), *_removed("spans"))
+
+
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document; a fifth of the documents is kept from training."""
     docs = _table(spark, tables_dir, "documents")

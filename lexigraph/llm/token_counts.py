@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.llm.tokenizing import ByteLevelCounter
+from lexigraph.llm.tokenizing import byte_level_counter
 
 HUGE, CHUNK, OVERLAP = 50_000, 20_000, 200
 #: Characters before a chunk's end whose words may still change: more than a contraction or special string has.
@@ -75,7 +75,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 512, huge: i
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = ByteLevelCounter(tokenizer_path)
+        counter = byte_level_counter(tokenizer_path)
         for texts in batches:
             out = [0] * len(texts)
             short: list[int] = []

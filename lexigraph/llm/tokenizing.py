@@ -111,3 +111,15 @@ class WordEncoder:
         if long:
             return [b"".join([known[w] if w in known else long[w] for w in p]) for p in cut]
         return [b"".join(map(known.__getitem__, p)) for p in cut]
+
+
+@lru_cache(maxsize=2)
+def byte_level_counter(path: str) -> ByteLevelCounter:
+    """One counter per process, so that later tasks know what earlier ones have met."""
+    return ByteLevelCounter(path)
+
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder per process, so that later tasks know what earlier ones have met."""
+    return WordEncoder(path)
