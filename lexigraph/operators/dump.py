@@ -8,14 +8,15 @@ The files are processed without putting a whole file in one task:
 
 1. Lines are range-partitioned on ``(path, line_no)``, so every task holds a
    contiguous chunk of one or more files, sorted.
-2. Each task scans the text of its chunk (``mapInPandas``, vectorised joins
-   and regex scans in the Python worker) and emits the records that lie
-   wholly inside it, plus two short boundary pieces per file segment: the
-   text up to its first tag and the text from its last unmatched ``<page>``
-   (or its last six characters).  A segment without any tag is one piece.
-3. Per file, the boundary pieces (at most two per task) are stitched in
-   order and scanned again, which finds the records that cross task
-   boundaries and tags split across them.
+2. Each task scans its chunk batch by batch (``mapInPandas``, vectorised joins
+   and regex scans in the Python worker), keeping only the page that is open,
+   and emits the records that lie wholly inside it, plus two short boundary
+   pieces per file segment: the text up to its first tag and the text from its
+   last unmatched ``<page>`` (or its last six characters).  A segment without
+   any tag is one piece.
+3. The boundary pieces around each chunk edge are stitched in order and
+   scanned again, which finds the records that cross task boundaries and tags
+   split across them.
 """
 
 from __future__ import annotations
@@ -27,10 +28,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigraph.functions.text import java_trim
+from lexigraph.session import run_folder
 
 # Ship this module's functions to Python workers by value, so tasks do not
 # need the package installed on every executor.
@@ -82,19 +84,36 @@ def boundary_pieces(text: str, tags: list[tuple[int, bool]]) -> list[tuple[str,
     return [(text[:first_end], True), (tail, False)]
 
 
-def _segment_rows(path: str, part: int, text: str) -> list[tuple]:
-    tags = tags_of(text)
-    rows = [("record", path, part, 0, r, False) for r in records_in(text, tags)]
-    for i, (piece, wall) in enumerate(boundary_pieces(text, tags)):
-        rows.append(("piece", path, part, i, piece, wall))
-    return rows
+class _Segment:
+    """The part of one file that a task reads, batch by batch; only the text since the last tag is kept."""
+
+    def __init__(self, path: str, part: int) -> None:
+        self.path, self.part, self.rest, self.seen_tag = path, part, "", False
+
+    def add(self, text: str) -> list[tuple]:
+        """The records that end in ``text``, and the text up to the first tag once it is there."""
+        text = self.rest + text
+        tags = tags_of(text)
+        if not tags:
+            is_open = self.seen_tag and text.startswith(OPEN)
+            self.rest = text if is_open or not self.seen_tag else text[-_EDGE:]
+            return []
+        pieces = boundary_pieces(text, tags)
+        rows = [("record", self.path, self.part, 0, r, False) for r in records_in(text, tags)]
+        if not self.seen_tag:
+            rows.append(("piece", self.path, self.part, 0, *pieces[0]))
+        self.seen_tag, self.rest = True, pieces[1][0]
+        return rows
+
+    def end(self) -> tuple:
+        return ("piece", self.path, self.part, 1, self.rest, False)
 
 
 def _scan_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     from pyspark import TaskContext
 
     part = TaskContext.get().partitionId()
-    cur_path, pieces = None, []
+    segment = None
     cols = ["kind", "path", "part", "ord", "text", "wall"]
     for pdf in batches:
         out = []
@@ -106,32 +125,22 @@ def _scan_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cuts = np.flatnonzero(paths[1:] != paths[:-1]) + 1
         bounds = [0, *cuts.tolist(), len(paths)]
         for a, b in zip(bounds, bounds[1:]):
-            p = paths[a]
-            if p != cur_path:
-                if cur_path is not None:
-                    out.extend(_segment_rows(cur_path, part, "".join(pieces)))
-                cur_path, pieces = p, []
-            pieces.append("".join(texts[a:b]))
+            if segment is None or paths[a] != segment.path:
+                if segment:
+                    out.append(segment.end())
+                segment = _Segment(paths[a], part)
+            out.extend(segment.add("".join(texts[a:b])))
         if out:
             yield pd.DataFrame(out, columns=cols)
-    if cur_path is not None:
-        yield pd.DataFrame(_segment_rows(cur_path, part, "".join(pieces)), columns=cols)
+    if segment:
+        yield pd.DataFrame([segment.end()], columns=cols)
 
 
 def _stitch(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["part", "ord"])
-    path = pdf["path"].iloc[0]
-    out, run = [], []
-    for text, wall in zip(pdf["text"], pdf["wall"]):
-        run.append(text)
-        if wall:
-            joined = "".join(run)
-            out.extend(records_in(joined, tags_of(joined)))
-            run = []
-    if run:
-        joined = "".join(run)
-        out.extend(records_in(joined, tags_of(joined)))
-    return pd.DataFrame({"path": [path] * len(out), "xml": out}, columns=["path", "xml"], dtype=object)
+    """Records of one run of pieces."""
+    joined = "".join(pdf.sort_values(["part", "ord"])["text"])
+    out = records_in(joined, tags_of(joined))
+    return pd.DataFrame({"path": [pdf["path"].iloc[0]] * len(out), "xml": out}, columns=["path", "xml"], dtype=object)
 
 
 def scan_dump_chunks(dump_lines: DataFrame, n_chunks: int | None = None) -> DataFrame:
@@ -151,20 +160,34 @@ def scan_dump_chunks(dump_lines: DataFrame, n_chunks: int | None = None) -> Data
 
 
 def stitch_records(scanned: DataFrame) -> DataFrame:
-    """All records: those found inside chunks plus those across chunk edges."""
+    """All records: those found inside chunks plus those across chunk edges.
+
+    ``scanned`` must be a saved scan: it is read more than once, and a second
+    scan may be cut into other chunks.  No record crosses a wall, so the pieces
+    between two walls of a file are stitched on their own.  These runs are
+    numbered without their text, and a huge file has as many as it has chunks.
+    """
     inside = scanned.where(F.col("kind") == "record").select("path", F.col("text").alias("xml"))
+    pieces = scanned.where(F.col("kind") == "piece")
+    before = Window.partitionBy("path").orderBy("part", "ord").rowsBetween(Window.unboundedPreceding, -1)
+    runs = pieces.select(
+        "path", "part", "ord", F.coalesce(F.sum(F.col("wall").cast("int")).over(before), F.lit(0)).alias("run")
+    )
     across = (
-        scanned.where(F.col("kind") == "piece")
-        .select("path", "part", "ord", "text", "wall")
-        .groupBy("path")
+        pieces.select("path", "part", "ord", "text")
+        .join(runs, ["path", "part", "ord"])
+        .groupBy("path", "run")
         .applyInPandas(_stitch, "path string, xml string")
     )
     return inside.unionByName(across)
 
 
 def dump_page_records(dump_lines: DataFrame, n_chunks: int | None = None) -> DataFrame:
-    """``path``, ``xml`` of every complete page record (unstaged; see ``scan_dump_chunks``)."""
-    return stitch_records(scan_dump_chunks(dump_lines, n_chunks))
+    """``path``, ``xml`` of every complete page record; the chunk scan is saved in the session's shared folder."""
+    spark = dump_lines.sparkSession
+    folder = run_folder(spark, "dump-scan")
+    scan_dump_chunks(dump_lines, n_chunks).write.mode("errorifexists").parquet(folder)
+    return stitch_records(spark.read.parquet(folder))
 
 
 # DuckDB SQL over a view ``dump_lines``: join each file's trimmed

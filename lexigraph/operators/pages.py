@@ -15,20 +15,40 @@ from pyspark.sql import functions as F
 from lexigraph.functions import patterns as P
 from lexigraph.operators.text import word_frequencies
 
-PAGE_SCHEMA = "title string, revision array<struct<text:string>>, _corrupt_record string"
+PAGE_SCHEMA = "title string, revision array<struct<text:array<string>>>, _corrupt_record string"
 PAGE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
     "ignoreSurroundingSpaces": "false",
 }
+# A text element that holds more than characters: elements, comments or CDATA.
+_MARKUP_IN_TEXT = r"<text(?:\s[^>]*)?(?<!/)>[^<]*<(?!/text\s*>)"
+
+
+def _with_page(page_xml: DataFrame, xml_col: str) -> DataFrame:
+    """The rows with their parsed record as ``_page`` and whether it is malformed as ``_bad``.
+
+    The record is parsed behind an ``explode``, which filters are not pushed
+    through, so it is parsed once whatever is asked of it later.
+    """
+    x = F.col(xml_col)
+    parsed = page_xml.withColumn("_page", F.explode(F.array(F.from_xml(x, PAGE_SCHEMA, PAGE_OPTIONS))))
+    # The parser stops at the end of the first page, where the record must end too.
+    rest = F.regexp_replace(F.substring_index(x, "</page>", -1), r"(?s)<!--.*?-->", "")
+    more = x.contains("</page>") & rest.rlike(r"[^ \t\r\n]")
+    first = F.substring_index(x, "</page>", 1)
+    second = (F.length(first) + 7 < F.length(F.rtrim(x))) & (F.size(F.split(first, r"<page[\s>]")) == 2) & (
+        F.size(F.split(x, "</page>")) > 2)
+    return parsed.withColumn("_bad", F.col("_page._corrupt_record").isNotNull() | F.coalesce(more | second, F.lit(False)))
 
 
 def parse_pages(page_xml: DataFrame, xml_col: str = "xml", keep: tuple[str, ...] = ("path",)) -> DataFrame:
     """One row per record: the kept columns, ``title``, ``text``, ``corrupt``."""
-    p = F.from_xml(F.col(xml_col), PAGE_SCHEMA, PAGE_OPTIONS)
-    parsed = page_xml.select(*keep, p.alias("_p"))
-    corrupt = F.col("_p._corrupt_record").isNotNull()
-    text = F.array_join(F.transform(F.col("_p.revision"), lambda r: F.coalesce(r["text"], F.lit(""))), "")
+    parsed = _with_page(page_xml.select(*keep, F.col(xml_col).alias("_xml")), "_xml").withColumnRenamed("_page", "_p")
+    corrupt = F.col("_bad")
+    text = F.array_join(F.flatten(F.transform("_p.revision", lambda r: F.coalesce(r["text"], F.array()))), "")
+    content = F.array_join(F.xpath("_xml", F.lit("/page/revision/text//text()")), "")
+    text = F.when(~corrupt & F.col("_xml").rlike(_MARKUP_IN_TEXT), content).otherwise(text)
     return parsed.select(
         *keep,
         F.when(~corrupt, F.coalesce(F.col("_p.title"), F.lit(""))).alias("title"),
@@ -125,18 +145,21 @@ def defect_reason(xml: str = "xml") -> Column:
         F.when(~body.endswith("</page>"), F.lit("truncated record: no closing </page>"))
         .when(x.rlike(_BAD_ENTITY), F.lit("unescaped '&' or malformed entity reference"))
         .when(x.rlike(r"<title>[^<]*<(?!/title>)"), F.lit("unclosed <title> element"))
+        .when(F.size(F.split(x, "</page>")) > 2, F.lit("more than one page"))
         .otherwise(F.lit("mismatched or unclosed element"))
     )
 
 
 def split_bad_records(page_xml: DataFrame, xml_col: str = "xml") -> tuple[DataFrame, DataFrame]:
     """Split records into (well-formed rows unchanged, bad rows with a ``reason``)."""
-    flagged = page_xml.withColumn(
-        "_bad", F.from_xml(F.col(xml_col), PAGE_SCHEMA, PAGE_OPTIONS)["_corrupt_record"].isNotNull()
-    )
-    good = flagged.where(~F.col("_bad")).drop("_bad")
-    bad = flagged.where(F.col("_bad")).drop("_bad").withColumn("reason", defect_reason(xml_col))
-    return good, bad
+    flagged = flag_bad_records(page_xml, xml_col)
+    return flagged.where("NOT malformed").drop("malformed", "reason"), flagged.where("malformed").drop("malformed")
+
+
+def flag_bad_records(page_xml: DataFrame, xml_col: str = "xml") -> DataFrame:
+    """The rows unchanged, with ``malformed`` and, where that is true, a ``reason``."""
+    return _with_page(page_xml, xml_col).drop("_page").withColumnRenamed("_bad", "malformed").withColumn(
+        "reason", F.when(F.col("malformed"), defect_reason(xml_col)))
 
 
 def article_lines(articles: DataFrame) -> DataFrame:

@@ -142,7 +142,9 @@ def iterate_ranks(
     if not resumable:
         checkpoint_root(spark)
     keys = list(group)
-    done = _saved(spark, state_dir, "round") if resumable else []
+    last = rounds if stop_after is None else min(rounds, stop_after)
+    # A save of a later round than asked for is of no use here.
+    done = [s for s in _saved(spark, state_dir, "round") if s[0] <= last] if resumable else []
     if done:
         current, path = done[-1]
         ranks = spark.read.parquet(path)
@@ -163,7 +165,6 @@ def iterate_ranks(
     staged.unpersist()
     saved_partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(n_parts))
-    last = rounds if stop_after is None else min(rounds, stop_after)
     try:
         if not done:
             current = 0

@@ -62,15 +62,16 @@ def article_tsv_line(title: str = "title", text: str = "text"):
 
 
 def run_quarantine(page_xml: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write malformed records to ``<out_dir>/quarantine`` and return (good, bad).
+    """Save all records by whether they are malformed and return (good, bad).
 
-    The good rows are the input rows unchanged and lazily re-derived; the bad
-    rows are read back from the written folder.
+    One pass writes both kinds to ``<out_dir>/records``, in the folders
+    ``malformed=false`` (the rows unchanged, for the jobs that follow) and
+    ``malformed=true`` (with a ``reason``, for repair).
     """
-    good, bad = ops.split_bad_records(page_xml)
-    bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    spark = page_xml.sparkSession
-    return good, spark.read.parquet(f"{out_dir}/quarantine")
+    ops.flag_bad_records(page_xml).write.partitionBy("malformed").mode("errorifexists").parquet(f"{out_dir}/records")
+    saved = page_xml.sparkSession.read.parquet(f"{out_dir}/records")
+    is_bad = F.col("malformed").cast("boolean")
+    return saved.where(~is_bad).select(*page_xml.columns), saved.where(is_bad).drop("malformed")
 
 
 def quarantine_bad_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:

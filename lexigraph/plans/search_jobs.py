@@ -21,8 +21,17 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_search_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every query row with its validity, terms and weights."""
-    return checked_queries(spark, tables_dir)
+    """Every query row with its validity, terms and weights; the invalid ones are also saved for repair."""
+    queries = load_table(spark, tables_dir, "search_queries")
+    return set_invalid_aside(queries, run_folder(spark, "queries"))
+
+
+def set_invalid_aside(queries: DataFrame, out_dir: str) -> DataFrame:
+    """The checked queries; the rows of invalid ones are saved unchanged to ``<out_dir>/invalid_queries``."""
+    checked = ops.validate_queries(queries)
+    invalid = checked.where(~checked["valid"]).select("query_id").distinct()
+    queries.join(invalid, "query_id", "left_semi").write.mode("errorifexists").parquet(f"{out_dir}/invalid_queries")
+    return checked
 
 
 def query_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,11 +68,7 @@ def run_search(
 
     ``ranks`` (``title``, ``rank``) are normalised over all their rows.
     """
-    checked = ops.validate_queries(queries)
-    checked.where(~checked["valid"]).select("query_id").join(queries, "query_id").write.mode(
-        "errorifexists"
-    ).parquet(f"{out_dir}/invalid_queries")
-    valid = ops.valid_queries(checked)
+    valid = ops.valid_queries(set_invalid_aside(queries, out_dir))
     scores = ops.blend_scores(ops.cosine_scores(articles, valid), ranking.normalize_ranks(ranks))
     return ops.search_top_k(scores, k)
 

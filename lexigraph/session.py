@@ -16,23 +16,26 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: An input of so few splits is small (a gigabyte at Spark's usual split size) and may be shuffled whole.
+SMALL_SPLITS = 8
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``.
 
-    With ``spread`` an input that arrives in fewer splits than the session
-    has cores (a small file of one row group) is spread over all of them, so
-    the regular-expression and parsing work that follows runs in parallel.
-    A large input already has enough splits and is left as it is.
+    With ``spread`` a small input, such as a file of one row group, is spread
+    over more cores, so the regular-expression and parsing work that follows
+    runs in parallel.  A larger input is never moved for that.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     return spread_input(df) if spread else df
 
 
 def spread_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
+    """Deal ``df`` out over the session's cores if it has at most ``SMALL_SPLITS`` partitions and fewer than cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() < min(cores, SMALL_SPLITS + 1):
+        return df.repartition(min(cores, 8 * SMALL_SPLITS))
     return df
 
 

@@ -37,7 +37,8 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
         .text(root)
         .select("value", file_path.alias("_file"))
     )
-    rel = F.substring(F.col("_file"), len(base) + 2, 1 << 30)
+    # Spark names files as URLs, in which a plus sign stands for itself.
+    rel = F.url_decode(F.replace(F.substring(F.col("_file"), len(base) + 2, 1 << 30), F.lit("+"), F.lit("%2B")))
     return raw.select(
         F.regexp_replace(rel, r"\.gz\z", "").alias("path"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
@@ -45,8 +46,8 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A file, folder or glob of text as a ``line`` column."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """A file, folder or glob of text as a ``line`` column; only ``\\n`` ends a line."""
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
 def parse_article_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -131,15 +132,22 @@ def read_dump_pages(spark: SparkSession, path: str) -> DataFrame:
     holding a ``</page>`` yields ``<page>`` + its text up to the first
     ``</page>`` + ``</page>``, with every run of control characters and
     spaces around a line break removed, which joins the trimmed lines with no
-    separator.  Text before a file's first ``<page>`` is skipped when it holds
-    no ``</page>``.  Tags split across lines are found by the table-based
+    separator.  Text before a file's first ``<page>`` is skipped.  Tags split
+    across lines are found by the table-based
     ``operators.dump.dump_page_records`` instead.
     """
-    raw = (
+    chunks = (
         spark.read.option("lineSep", "<page>")
         .text(path)
-        .select("value", F.col("_metadata.file_path").alias("path"))
+        .select(
+            "value",
+            F.col("_metadata.file_path").alias("path"),
+            F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("_place"),
+        )
     )
+    # A file's first chunk stands before its first page.
+    first = chunks.groupBy("path").agg(F.min("_place").alias("_place"))
+    raw = chunks.join(first, ["path", "_place"], "left_anti")
     body = F.substring_index(F.col("value"), "</page>", 1)
     joined = F.regexp_replace(body, r"[\x00-\x20]*[\r\n][\x00-\x20]*", "")
     return raw.where(F.col("value").contains("</page>")).select(

@@ -51,6 +51,40 @@ def test_records_match_duckdb_sql(spark, scale, chunks):
     assert bag(ops.dump_page_records(lines, chunks).collect()) == want
 
 
+@pytest.mark.parametrize("least", [8, 13, 24])
+def test_records_do_not_depend_on_partition_sizes(spark, least):
+    settings = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": str(least),
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    con = duck(data_dir("sf0.1"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = bag(dump_jobs.write_page_lines_roundtrip(spark, data_dir("sf0.1")).collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+    assert got == bag(con.execute(ops.WRITE_PAGE_LINES_ROUNDTRIP_SQL).fetchall())
+
+
+def test_one_file_in_many_chunks(spark, monkeypatch):
+    """One file over many tasks is stitched in runs that hold a few pieces each."""
+    lines = [t for i in range(300) for t in ("<page>", f"<title>{i}</title>", "x" * (i % 7), "</pa", "ge>")]
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "path string, line_no bigint, line string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        scanned = ops.scan_dump_chunks(df, 40).toPandas()
+        records = ops.dump_page_records(df, 40).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(r.xml for r in records) == sorted(f"<page><title>{i}</title>{'x' * (i % 7)}</page>" for i in range(300))
+    pieces = scanned[scanned["kind"] == "piece"]
+    assert pieces["wall"].sum() > 30 and pieces["text"].str.len().max() < 60
+
+
 def test_dump_jobs_match_duckdb_sql(spark, duck_small):
     folder = data_dir("sf0.01")
     assert_matches_sql(dump_jobs.count_dump_pages(spark, folder), duck_small, ops.COUNT_DUMP_PAGES_SQL)

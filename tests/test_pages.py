@@ -10,6 +10,7 @@ from conftest import bag, data_dir
 from pyspark.sql import functions as F
 
 from lexigraph.operators import pages as ops
+from lexigraph.operators.links import extract_links
 from lexigraph.plans import page_jobs
 
 
@@ -38,6 +39,30 @@ def test_parse_decodes_entities_and_concatenates_revisions(spark):
     ]
 
 
+def test_text_content_and_record_end(spark):
+    page = "<page><title>T</title><revision>{}</revision></page>"
+    good = {
+        page.format("<text>x</text><text>y</text>"): "xy",
+        page.format("<text>a<b>c</b>d &amp; &lt;e&gt;</text>"): "acd & <e>",
+        page.format("<text bytes='3'>a<!-- note --><![CDATA[<b>]]></text>"): "a<b>",
+        page.format("<text />") + " \n": "",
+        page.format("<text>z</text>") + "<!-- end -->": "z",
+    }
+    bad = [page.format("<text>x</text>") + "more", page.format("") * 2, page.format("") + "<other/>", page.format("") + "</page>"]
+    got = ops.parse_pages(xml_df(spark, [*good, *bad])).collect()
+    assert [(r.text, r.corrupt) for r in got] == [(t, False) for t in good.values()] + [(None, True)] * len(bad)
+    kept, aside = ops.split_bad_records(xml_df(spark, [*good, *bad]))
+    assert [r.xml for r in kept.collect()] == list(good) and [r.xml for r in aside.collect()] == bad
+
+
+def test_records_are_parsed_once(spark):
+    pages = spark.read.parquet(f"{data_dir('sf0.001')}/page_lines.parquet")
+    articles = ops.filter_articles(ops.parse_pages(pages))
+    for df in (articles, ops.select_persons(articles), extract_links(articles)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_xml(") == 1, plan
+
+
 ARTICLE_CASES = [
     ("see #ReDirect here", False, False),
     ("{{Geo-Stub}}", False, False),
@@ -105,6 +130,13 @@ def test_duplicate_titles_and_quarantine(spark):
     assert all(r.reason for r in bad)
 
 
+def test_quarantine_hands_good_records_on(spark, tmp_path):
+    pages = spark.read.parquet(f"{data_dir('odd')}/page_lines.parquet")
+    good, bad = page_jobs.run_quarantine(pages, str(tmp_path))
+    assert good.columns == pages.columns and bad.count() > 0
+    assert bag(good.collect()) + bag(bad.select(*pages.columns).collect()) == bag(pages.collect())
+
+
 def test_wiki_article_job_totals(spark):
     folder = data_dir("sf0.01")
     job = page_jobs.wiki_article_job(spark, folder).first()
