@@ -1,90 +1,33 @@
-"""Frequent words with bounded error from mergeable Misra-Gries summaries.
+"""Frequent words with bounded error, from Spark's mergeable frequent-items sketch.
 
-Every task reduces the words it holds to at most ``k`` counters: exact
-counts minus the (k+1)-th largest count, keeping the positive ones.  Summing
-the per-task summaries undercounts any word by at most ``N / (k + 1)``, where
-``N`` is the number of words, so with ``k = ceil(1 / eps)`` the estimates are
-within ``eps * N``.  Only ``k`` rows per task are shuffled, however large the
-vocabulary is.
+A sketch that tracks ``m`` items has room for at least ``m / 0.75`` counters and
+overestimates a count by at most 3.5 times the number of words divided by that
+room.  Each task sends one sketch, however large the vocabulary is.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.operators.text import words_only
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def prune(counts: pd.Series, k: int) -> pd.Series:
-    """The Misra-Gries reduction of exact or summed counts to at most ``k`` counters."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
-_BLOCK = 2_000_000
-
-
-def _summaries(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        total, buffered, buf = 0, 0, []
-
-        def flush(acc: pd.Series) -> pd.Series:
-            vc = pd.Series(np.concatenate(buf)).value_counts()
-            return prune(vc if acc.empty else acc.add(vc, fill_value=0).astype("int64"), k)
-
-        for pdf in batches:
-            words = pdf["word"].to_numpy()
-            buf.append(words)
-            total += len(words)
-            buffered += len(words)
-            if buffered >= _BLOCK:
-                acc, buf, buffered = flush(acc), [], 0
-        if buf:
-            acc = flush(acc)
-        # One row per kept counter, then one row carrying the task's word total.
-        words = [*acc.index.tolist(), None]
-        counts = [*acc.to_numpy().astype("int64").tolist(), 0]
-        totals = [0] * len(acc) + [total]
-        yield pd.DataFrame(
-            {
-                "word": pd.Series(words, dtype=object),
-                "c": pd.Series(counts, dtype="int64"),
-                "total": pd.Series(totals, dtype="int64"),
-            }
-        )
-
-    return run
-
 
 def approx_frequent_words(lines: DataFrame, support: float = 0.001, eps: float = 0.0005,
                           line_col: str = "line") -> DataFrame:
     """Words with at least ``support * N`` occurrences, with counts within ``eps * N``.
 
     Every word at or above the support is returned, none below
-    ``support - eps`` of ``N``, and ``n_approx`` never exceeds the true count.
+    ``support - eps`` of the ``N`` words, and ``n_approx`` is never below the true count.
     """
-    k = math.ceil(1 / eps)
-    summaries = words_only(lines, line_col).mapInPandas(
-        _summaries(k), "word string, c bigint, total bigint"
+    tracked = math.ceil(0.75 * 3.5 / eps)
+    most = min(tracked, math.ceil(1 / (support - eps)))
+    found = words_only(lines, line_col).agg(
+        F.count(F.lit(1)).alias("n_words"),
+        F.call_function("approx_top_k", F.col("word"), F.lit(most), F.lit(tracked)).alias("top"),
     )
-    n_words = summaries.agg(F.sum("total").alias("_n"))
-    merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("c").alias("n_approx"))
-    threshold = F.lit(support - eps) * F.col("_n")
-    # ``n_words`` is a one-row aggregate.
-    return merged.crossJoin(F.broadcast(n_words)).where(
-        (F.col("n_approx") > 0) & (F.col("n_approx") >= threshold)
-    ).select("word", F.col("n_approx").cast("bigint").alias("n_approx"))
+    return found.select("n_words", F.inline("top").alias("word", "n_approx")).where(
+        F.col("n_approx") >= support * F.col("n_words")
+    ).select("word", "n_approx")

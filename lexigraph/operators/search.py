@@ -3,8 +3,8 @@
 Term hits are found by an equi-join of article tokens to the (small) table of
 query terms, so the work grows with the number of tokens, not with articles
 times queries.  Identical ``(title, text)`` records are recognised by a
-SHA-256 digest and counted once through their token positions, so texts are
-never shuffled to deduplicate them.  Only ``query_term_counts``, whose
+SHA-256 digest, and hits are counted within each record before they move, so
+neither texts nor single hits are shuffled.  Only ``query_term_counts``, whose
 result holds every query-article pair with zeros included, pairs all
 articles with all queries.
 """
@@ -20,9 +20,6 @@ from lexigraph.operators.order import score_order, top_k_per_group
 
 TEXT_WEIGHT = 0.6
 RANK_WEIGHT = 0.4
-# Valid query batches up to this many rows are broadcast when every article
-# is paired with every query.
-QUERY_BROADCAST_ROWS = 100_000
 
 
 def _trim_space(c: Column) -> Column:
@@ -72,26 +69,37 @@ def _records(articles: DataFrame) -> DataFrame:
     return articles.select("title", "text", F.sha2(F.col("text"), 256).alias("digest"))
 
 
-def term_hits(articles: DataFrame, valid: DataFrame) -> DataFrame:
-    """Per query and distinct record with a hit: ``query_id``, ``title``, ``digest``, ``counts``.
+def term_counts(articles: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per distinct record and query term in it: ``title``, ``digest``, ``term``, ``n``.
 
-    ``counts`` maps a term index to its number of token matches.  Tokens keep
-    their position in the text, and identical records yield identical
-    ``(title, digest, position)`` hits, so counting distinct positions counts
-    each distinct record once from a single pass over the articles.
+    Hits are counted within each article row first, before anything is
+    shuffled; identical records have identical counts, of which one is kept.
     """
-    tokens = _records(articles).select(
-        "title", "digest", F.posexplode(all_matches("text", P.SEARCH_WORD)).alias("pos", "token")
-    ).select("title", "digest", "pos", ascii_lower("token").alias("term"))
-    hits = (
-        tokens.join(query_terms(valid), "term")
-        .select("query_id", "idx", "title", "digest", "pos")
-        .distinct()
-        .groupBy("query_id", "idx", "title", "digest")
+    tokens = _records(articles).withColumn("row", F.monotonically_increasing_id()).select(
+        "row",
+        "title",
+        "digest",
+        F.explode(all_matches("text", P.SEARCH_WORD)).alias("token"),
+    ).withColumn("term", ascii_lower("token"))
+    return (
+        tokens.join(query_terms(valid).select("term").distinct(), "term")
+        .groupBy("row", "title", "digest", "term")
         .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("title", "digest", "term")
+        .agg(F.max("n").alias("n"))
     )
-    return hits.groupBy("query_id", "title", "digest").agg(
-        F.map_from_entries(F.collect_list(F.struct("idx", "n"))).alias("counts")
+
+
+def term_hits(articles: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per query and distinct record with a hit: ``query_id``, ``title``, ``digest``, ``counts``.
+
+    ``counts`` maps a term index to its number of token matches.
+    """
+    return (
+        term_counts(articles, valid)
+        .join(query_terms(valid), "term")
+        .groupBy("query_id", "title", "digest")
+        .agg(F.map_from_entries(F.collect_list(F.struct("idx", "n"))).alias("counts"))
     )
 
 
@@ -103,17 +111,21 @@ def _tf_array(counts: Column, n_terms: Column) -> Column:
 
 
 def query_term_counts(articles: DataFrame, valid: DataFrame) -> DataFrame:
-    """Every valid query and distinct record: ``query_id``, ``title``, ``tf``, zeros included."""
+    """Every valid query and distinct record: ``query_id``, ``title``, ``tf``, zeros included.
+
+    Each record gets one map of all its term counts, and only then meets the
+    queries, so the pairs, which the result consists of, are never shuffled.
+    """
     docs = _records(articles).select("title", "digest").distinct()
-    n_valid = valid.count()
-    qs = valid.select("query_id", F.size("terms").alias("_n"))
-    qs = F.broadcast(qs) if n_valid <= QUERY_BROADCAST_ROWS else qs
-    pairs = docs.crossJoin(qs)
-    hits = term_hits(articles, valid)
-    return pairs.join(hits, ["query_id", "title", "digest"], "left").select(
+    counts = term_counts(articles, valid).groupBy("title", "digest").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "n"))).alias("counts")
+    )
+    queries = valid.select("query_id", F.transform("terms", ascii_lower).alias("terms"))
+    known = F.coalesce(F.col("counts"), F.create_map().cast("map<string,bigint>"))
+    return docs.join(counts, ["title", "digest"], "left").crossJoin(queries).select(
         "query_id",
         "title",
-        _tf_array(F.coalesce(F.col("counts"), F.create_map().cast("map<int,bigint>")), F.col("_n")).alias("tf"),
+        F.transform("terms", lambda t: F.coalesce(F.try_element_at(known, t), F.lit(0).cast("bigint"))).alias("tf"),
     )
 
 

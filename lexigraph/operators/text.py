@@ -93,14 +93,18 @@ def union_corpora(*dfs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def corpus_word_counts(one: DataFrame, two: DataFrame, line_col: str = "line") -> DataFrame:
-    """Per distinct word of both corpora: ``word``, ``n`` (both) and ``n_one``."""
-    tagged = union_corpora(
-        one.select(F.col(line_col), F.lit(1).alias("_one")),
-        two.select(F.col(line_col), F.lit(0).alias("_one")),
-    )
+def corpus_word_counts(
+    lines: DataFrame, one: str, two: str, path_col: str = "path", line_col: str = "line"
+) -> DataFrame:
+    """Per distinct word of two corpora: ``word``, ``n`` (both) and ``n_one``.
+
+    The corpora are the lines whose path starts with ``one`` and with ``two``;
+    both come from one scan.
+    """
+    path = F.col(path_col)
+    both = lines.where(path.startswith(one) | path.startswith(two))
     return (
-        tagged.select(F.explode(word_array(line_col)).alias("word"), "_one")
+        both.select(F.explode(word_array(line_col)).alias("word"), path.startswith(one).cast("int").alias("_one"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("_one").cast("bigint").alias("n_one"))
     )

@@ -77,15 +77,15 @@ WORD_COUNT_SCHEMA = T.StructType(
 
 
 def run_word_count(
-    spark: SparkSession, one: DataFrame, two: DataFrame, out_dir: str
+    spark: SparkSession, lines: DataFrame, out_dir: str, one: str = "one/", two: str = "two/"
 ) -> DataFrame:
-    """Save word frequencies of both corpora and report corpus-one statistics.
+    """Save word frequencies of two corpora and report corpus-one statistics.
 
     Frequencies go to ``<out_dir>/word_counts`` as ``(word,n)`` lines.  The
     three totals are observed while that file is written, so the corpora are
     tokenised and aggregated once.
     """
-    counts = ops.corpus_word_counts(one, two)
+    counts = ops.corpus_word_counts(lines, one, two)
     obs = Observation("word_count_job")
     observed = counts.observe(
         obs,
@@ -101,6 +101,4 @@ def run_word_count(
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word count job over the two corpora of ``text_lines``."""
-    lines = _lines(spark, tables_dir).select("path", "line")
-    out = run_folder(spark, "word-count")
-    return run_word_count(spark, ops.corpus(lines, "one/"), ops.corpus(lines, "two/"), out)
+    return run_word_count(spark, _lines(spark, tables_dir), run_folder(spark, "word-count"))
