@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,8 @@ ORDERS = (1, 2, 3)
 TRAINING_ROWS = 20_000
 #: Prediction for a text without any letter.
 UNDETERMINED = "und"
-_SLICE = 1 << 20
+#: Texts and characters handled at once.
+_TEXTS, _SLICE = 200, 1 << 18
 _MIX = np.uint32(0x9E3779B1)
 
 
@@ -92,10 +92,13 @@ def train(docs: DataFrame, rows_per_language: int = TRAINING_ROWS) -> Model:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), BUCKETS), np.int64)
         for batch in batches:
-            texts, numbers = batch["text"].to_pylist(), np.searchsorted(languages, batch["lang"].to_pylist())
-            for order in ORDERS:
-                for buckets, owner in grams(texts, order):
-                    counts += np.bincount(numbers[owner] * BUCKETS + buckets, minlength=counts.size).reshape(counts.shape)
+            for k in range(0, batch.num_rows, _TEXTS):
+                part = batch.slice(k, _TEXTS)
+                texts, numbers = part["text"].to_pylist(), np.searchsorted(languages, part["lang"].to_pylist())
+                for order in ORDERS:
+                    for buckets, owner in grams(texts, order):
+                        found = np.bincount(numbers[owner] * BUCKETS + buckets, minlength=counts.size)
+                        counts += found.reshape(counts.shape)
         label, bucket = np.nonzero(counts)
         yield pa.RecordBatch.from_arrays(
             [pa.array(label, pa.int32()), pa.array(bucket, pa.int32()), pa.array(counts[label, bucket])],
@@ -116,15 +119,14 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            languages, scores = [], []
-            for k in range(0, len(texts), 500):
-                lang, score = shared.value.predict(texts.iloc[k:k + 500].tolist())
-                languages += lang
-                scores += score.tolist()
-            yield pd.DataFrame({"lang_pred": languages, "score": scores})
+    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    def predict(texts: pa.Array) -> pa.Array:
+        languages, scores = [], []
+        for k in range(0, len(texts), _TEXTS):
+            lang, score = shared.value.predict(texts.slice(k, _TEXTS).to_pylist())
+            languages += lang
+            scores += score.tolist()
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     guessed = docs.select(F.struct("*").alias("doc")).withColumn(
         "guess", predict(F.coalesce(F.col("doc")["text"], F.lit(""))))

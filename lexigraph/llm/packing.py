@@ -21,15 +21,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigraph.llm.staging import staged
-from lexigraph.llm.tokenizing import WordEncoder
+from lexigraph.llm.tokenizing import TEXTS, word_encoder
 
 CAPACITY = 4096
 #: Pieces that are ranked together.
-RANKED_TOGETHER = 100_000
+RANKED_TOGETHER = 10_000
 
 
 def exact_fill(left: np.ndarray, gap: int) -> list[int] | None:
@@ -120,17 +121,21 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_i
     A null text counts as empty and is a piece of one id.
     """
 
-    @F.pandas_udf("array<struct<length:int,ids_crc32:long>>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder, end, size = WordEncoder(tokenizer_path), end_id.to_bytes(4, "little"), 4 * capacity
+    @F.arrow_udf("array<struct<length:int,ids_crc32:long>>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, end, size = word_encoder(tokenizer_path), end_id.to_bytes(4, "little"), 4 * capacity
         for texts in batches:
-            out = []
-            for k in range(0, len(texts), 500):
-                for ids in encoder.ids(texts.iloc[k:k + 500].tolist()):
+            lengths, sums, bounds = [], [], [0]
+            for k in range(0, len(texts), TEXTS):
+                for ids in encoder.ids(texts.slice(k, TEXTS).to_pylist()):
                     ids += end
-                    cut = [ids[a:a + size] for a in range(0, len(ids), size)]
-                    out.append([{"length": len(c) // 4, "ids_crc32": zlib.crc32(c)} for c in cut])
-            yield pd.Series(out, dtype=object)
+                    for a in range(0, len(ids), size):
+                        piece = ids[a:a + size]
+                        lengths.append(len(piece) // 4)
+                        sums.append(zlib.crc32(piece))
+                    bounds.append(len(lengths))
+            cut = pa.StructArray.from_arrays([pa.array(lengths, pa.int32()), pa.array(sums, pa.int64())], ["length", "ids_crc32"])
+            yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), cut)
 
     return docs.select("doc_id", F.posexplode(encode(F.coalesce(F.col("text"), F.lit(""))))).select(
         "doc_id", F.col("pos").alias("piece"), (F.col("pos").cast("long") * capacity).alias("start"),

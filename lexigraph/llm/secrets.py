@@ -15,7 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,12 +105,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     has an empty array; other columns are ignored; repeated rows each get their row.
     """
 
-    @F.pandas_udf("array<struct<kind:string,start:long,end:long>>")
-    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+
+    @F.arrow_udf("array<struct<kind:string,start:long,end:long>>")
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner()
         for texts in batches:
-            yield pd.Series([[{"kind": k, "start": s, "end": e} for k, s, e in scanner.spans(t)] for t in texts],
-                            dtype=object)
+            yield pa.array([[dict(zip(("kind", "start", "end"), s)) for s in scanner.spans(t.as_py())] for t in texts], kind)
 
     return docs.select("doc_id", scan(F.coalesce(F.col("text"), F.lit(""))).alias("secrets"))
 

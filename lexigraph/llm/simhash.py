@@ -18,7 +18,6 @@ import math
 from itertools import accumulate, combinations, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from lexigraph.llm.staging import staged
 
 BITS, SEED = 64, 42
 #: Distinct fingerprints that share the leading bits, on average, and variants held at a time.
-BLOCK, HELD = 512, 1 << 22
+BLOCK, HELD = 512, 1 << 20
 
 
 def fingerprint(text: str, words: int) -> int:
@@ -58,9 +57,9 @@ def fingerprint(text: str, words: int) -> int:
 def fingerprints(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id`` and ``fp`` (the fingerprint as a signed long) of every document; a null text counts as empty."""
 
-    @F.pandas_udf("long")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64))
+    @F.arrow_udf("long")
+    def simhash(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t.as_py(), words) for t in texts], np.uint64).view(np.int64))
 
     return docs.select("doc_id", simhash(F.coalesce(F.col("text"), F.lit(""))).alias("fp"))
 
@@ -102,8 +101,8 @@ def links_in_block(fps: np.ndarray, left: np.ndarray, masks: list[np.ndarray], d
         variants, owners = [], []
         for n, masks_n in enumerate(reach):
             own = np.flatnonzero(left == n)
-            for k in range(0, len(own), 4096):
-                some = own[k:k + 4096]
+            for k in range(0, len(own), 512):
+                some = own[k:k + 512]
                 v = ((fps[some] & rest)[:, None] ^ masks_n[None, :]).ravel()
                 o = np.repeat(some, len(masks_n))
                 if portions > 1:

@@ -15,11 +15,11 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.llm.tokenizing import byte_level_counter
+from lexigraph.llm.tokenizing import TEXTS, byte_level_counter
 
 HUGE, CHUNK, OVERLAP = 50_000, 20_000, 200
 #: Characters before a chunk's end whose words may still change: more than a contraction or special string has.
@@ -73,22 +73,16 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 512, huge: i
     ignored; repeated rows each get their row.
     """
 
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = byte_level_counter(tokenizer_path)
-        for texts in batches:
-            out = [0] * len(texts)
-            short: list[int] = []
-            for i, text in enumerate(texts):
-                if len(text) > huge:
-                    out[i] = count_in_chunks(text, counter.encode)
-                else:
-                    short.append(i)
-            for k in range(0, len(short), 500):
-                part = short[k:k + 500]
-                for i, n in zip(part, counter.counts([texts.iat[i] for i in part])):
-                    out[i] = n
-            yield pd.Series(out, dtype="int64")
+        for column in batches:
+            out = []
+            for k in range(0, len(column), TEXTS):
+                texts = column.slice(k, TEXTS).to_pylist()
+                short = iter(counter.counts([t for t in texts if len(t) <= huge]))
+                out += [count_in_chunks(t, counter.encode) if len(t) > huge else next(short) for t in texts]
+            yield pa.array(out, pa.int64())
 
     text = F.coalesce(F.col("text"), F.lit(""))
     counted = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), count(text).alias("n_tokens"))

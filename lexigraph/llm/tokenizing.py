@@ -15,10 +15,12 @@ import re
 from array import array
 from functools import lru_cache
 
-#: Remembered pieces per task; the memory is emptied when it is full.
-MEMORY_PIECES = 400_000
+#: Pieces that a process remembers: the first it meets, among which the common ones are.
+MEMORY_PIECES = 500_000
 #: Longer pieces are encoded but not remembered.
 MEMORY_PIECE_LENGTH = 64
+#: Texts to hand over at once: enough to share new pieces, few enough to hold their encodings.
+TEXTS = 200
 
 
 @lru_cache(maxsize=4)
@@ -33,9 +35,19 @@ def load(path: str):
     return tokenizer
 
 
-def _specials_without_space(spec: dict) -> bool:
-    return not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"]
-                   for t in spec["added_tokens"])
+def _settings(part) -> dict:
+    """The settings of a tokenizer's normalizer or pre-tokenizer; empty if it has none."""
+    return json.loads(part.__getstate__()) if part else {}
+
+
+def _specials_without_space(tokenizer) -> bool:
+    return not any(re.search(r"\s", t.content) or t.lstrip or t.rstrip or t.single_word
+                   for t in tokenizer.get_added_tokens_decoder().values())
+
+
+def _place(piece: str | bytes, known: dict, here: dict) -> dict:
+    """Where to keep a new piece: in the memory, if it is short and there is room, or for this call only."""
+    return known if len(piece) <= MEMORY_PIECE_LENGTH and len(known) < MEMORY_PIECES else here
 
 
 class ByteLevelCounter:
@@ -49,11 +61,10 @@ class ByteLevelCounter:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = load(path)
-        spec = json.loads(self.tokenizer.to_str())
-        pre = spec["pre_tokenizer"] or {}
+        pre = _settings(self.tokenizer.pre_tokenizer)
         self.exact_pieces = (
             pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and not pre.get("add_prefix_space")
-            and spec["normalizer"] is None and _specials_without_space(spec)
+            and self.tokenizer.normalizer is None and _specials_without_space(self.tokenizer)
         )
         self.after_space: dict[str, int] = {}
 
@@ -65,19 +76,15 @@ class ByteLevelCounter:
         if not self.exact_pieces:
             return [len(self.encode(t)) for t in texts]
         known = self.after_space
-        if len(known) > MEMORY_PIECES:
-            known.clear()
         cut = [self.CUT.split(t) for t in texts]
         heads = [len(e) for e in self.tokenizer.encode_batch_fast([p[0] for p in cut], add_special_tokens=False)]
         new = {w for p in cut for w in p[1:] if w not in known}
         new = list(new)
         found = self.tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
-        long = {}
+        here = {}
         for w, e in zip(new, found):
-            (known if len(w) <= MEMORY_PIECE_LENGTH else long)[w] = len(e)
-        if long:
-            return [h + sum(known[w] if w in known else long[w] for w in p[1:]) for h, p in zip(heads, cut)]
-        return [h + sum(map(known.__getitem__, p[1:])) for h, p in zip(heads, cut)]
+            _place(w, known, here)[w] = len(e)
+        return [h + sum([known[w] if w in known else here[w] for w in p[1:]]) for h, p in zip(heads, cut)]
 
 
 class WordEncoder:
@@ -85,12 +92,11 @@ class WordEncoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = load(path)
-        spec = json.loads(self.tokenizer.to_str())
-        steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+        steps = _settings(self.tokenizer.pre_tokenizer).get("pretokenizers", [])
         self.exact_pieces = (
             bool(steps) and steps[0]["type"] == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"]
             and r"\s" not in re.sub(r"\[\^[^\]]*\]", "", steps[0]["pattern"].get("Regex", r"\s"))
-            and _specials_without_space(spec)
+            and _specials_without_space(self.tokenizer)
         )
         self.known: dict[bytes, bytes] = {}
 
@@ -100,17 +106,13 @@ class WordEncoder:
         if not self.exact_pieces:
             return [pack(self.tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
         known = self.known
-        if len(known) > MEMORY_PIECES:
-            known.clear()
         cut = [t.encode().split() for t in texts]
         new = list({w for p in cut for w in p if w not in known})
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        long = {}
+        here = {}
         for w, e in zip(new, found):
-            (known if len(w) <= MEMORY_PIECE_LENGTH else long)[w] = pack(e.ids)
-        if long:
-            return [b"".join([known[w] if w in known else long[w] for w in p]) for p in cut]
-        return [b"".join(map(known.__getitem__, p)) for p in cut]
+            _place(w, known, here)[w] = pack(e.ids)
+        return [b"".join([known[w] if w in known else here[w] for w in p]) for p in cut]
 
 
 @lru_cache(maxsize=2)
