@@ -28,7 +28,7 @@ EDIT_SHARE = 0.1
 #: Bytes of benchmark text that are searched for at once; more are taken in blocks.
 BLOCK_BYTES = 16 << 20
 #: Bytes of documents handled at once, apart from a single longer one.
-_PORTION = 1 << 20
+_PORTION = 1 << 18
 _BREAK = b"\xff"  # never part of UTF-8
 _SCHEMA = "doc_id long, item_id long, edits int, start long, end long"
 

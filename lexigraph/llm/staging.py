@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.session import run_folder
 
 #: Rows of an id or key table that may be copied to every executor (about 100 MB as a hash table).
 BROADCAST_ROWS = 1_000_000
+#: Rows that Python gets at a time; each may hold a whole text.
+ROWS_TO_PYTHON = 1000
+
+
+@contextmanager
+def short_batches(spark: SparkSession) -> Iterator[None]:
+    """While it lasts, Python gets at most ``ROWS_TO_PYTHON`` rows at a time; the session's setting comes back after."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = int(spark.conf.get(name))
+    spark.conf.set(name, min(before, ROWS_TO_PYTHON) if before > 0 else ROWS_TO_PYTHON)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:
@@ -18,7 +35,8 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     work and a table that is used twice is computed once.
     """
     path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    with short_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

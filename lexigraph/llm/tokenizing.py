@@ -21,6 +21,8 @@ MEMORY_PIECES = 500_000
 MEMORY_PIECE_LENGTH = 64
 #: Texts to hand over at once: enough to share new pieces, few enough to hold their encodings.
 TEXTS = 200
+#: New pieces to encode at once; the library's results are much larger than the ids in them.
+PIECES = 5000
 
 
 @lru_cache(maxsize=4)
@@ -80,10 +82,12 @@ class ByteLevelCounter:
         heads = [len(e) for e in self.tokenizer.encode_batch_fast([p[0] for p in cut], add_special_tokens=False)]
         new = {w for p in cut for w in p[1:] if w not in known}
         new = list(new)
-        found = self.tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
         here = {}
-        for w, e in zip(new, found):
-            _place(w, known, here)[w] = len(e)
+        for k in range(0, len(new), PIECES):
+            some = new[k:k + PIECES]
+            found = self.tokenizer.encode_batch_fast([" " + w for w in some], add_special_tokens=False)
+            for w, e in zip(some, found):
+                _place(w, known, here)[w] = len(e)
         return [h + sum([known[w] if w in known else here[w] for w in p[1:]]) for h, p in zip(heads, cut)]
 
 
@@ -108,10 +112,12 @@ class WordEncoder:
         known = self.known
         cut = [t.encode().split() for t in texts]
         new = list({w for p in cut for w in p if w not in known})
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         here = {}
-        for w, e in zip(new, found):
-            _place(w, known, here)[w] = pack(e.ids)
+        for k in range(0, len(new), PIECES):
+            some = new[k:k + PIECES]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            for w, e in zip(some, found):
+                _place(w, known, here)[w] = pack(e.ids)
         return [b"".join([known[w] if w in known else here[w] for w in p]) for p in cut]
 
 
