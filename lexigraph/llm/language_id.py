@@ -128,8 +128,9 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             scores += score.tolist()
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    guessed = docs.select(F.struct("*").alias("doc")).withColumn(
-        "guess", predict(F.coalesce(F.col("doc")["text"], F.lit(""))))
+    # Exploding an array of one keeps a filter on the prediction from being moved below it, which would predict twice.
+    guessed = docs.select(F.struct("*").alias("doc")).select(
+        "doc", F.explode(F.array(predict(F.coalesce(F.col("doc")["text"], F.lit(""))))).alias("guess"))
     return guessed.select("doc", "guess.lang_pred", "guess.score")
 
 
