@@ -36,6 +36,9 @@ PERSON = r"\[\[Category:[0-9]+[ \t\n\x0B\f\r]+[Bb]irths\]\]"
 LINK_SPAN = r"\[\[[^:]+?\]\]"
 LINK_TARGET = r"\[\[([^|#,\]]+)"
 
+# A target with all that follows it in its span, up to the next target.
+LINK_PART = r"\[\[[^|#,\]]+[^\[]*+(?:\[(?!\[[^|#,\]])[^\[]*+)*+"
+
 # A search token: ASCII letters, digits and underscores.
 SEARCH_WORD = r"[A-Za-z0-9_]+"
 

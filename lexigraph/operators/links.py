@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.functions.text import link_targets
+from lexigraph.functions import patterns as P
+from lexigraph.functions.text import all_matches, link_targets
 
 
 def extract_links(articles: DataFrame, cut_at_comma: bool = True) -> DataFrame:
@@ -138,6 +139,30 @@ def category_sizes(articles: DataFrame) -> DataFrame:
     )
 
 
+def label_targets(articles: DataFrame) -> DataFrame:
+    """Occurrences of every link label with every target: ``label``, ``target``, ``n_links``.
+
+    The label is what follows the first ``|`` of a link, or all of a link without
+    one.  Identical records count once; only their links are shuffled.
+    """
+    parts = F.flatten(F.transform(
+        all_matches("text", P.LINK_SPAN), lambda s: F.regexp_extract_all(F.replace(s, F.lit("]]"), F.lit("")), F.lit(P.LINK_PART), 0)
+    ))
+    records = articles.select("title", F.sha2("text", 256).alias("digest"), parts.alias("parts"))
+    links = records.dropDuplicates(["title", "digest"]).select(F.explode("parts").alias("part"))
+    shown = F.col("part").substr(F.lit(3), F.length("part"))
+    return links.select(
+        shown.substr(F.locate("|", shown) + 1, F.length(shown)).alias("label"),
+        F.regexp_extract("part", P.LINK_TARGET, 1).alias("target"),
+    ).groupBy("label", "target").agg(F.count(F.lit(1)).alias("n_links"))
+
+
+def label_shares(counts: DataFrame) -> DataFrame:
+    """``counts`` with ``share``: the part of the label's occurrences that lead to the target."""
+    totals = counts.groupBy("label").agg(F.sum("n_links").alias("_total"))
+    return counts.join(totals, "label").select("label", "target", "n_links", (F.col("n_links") / F.col("_total")).alias("share"))
+
+
 def out_degree(graph: DataFrame, min_one: bool = False) -> DataFrame:
     """``title``, ``out_degree`` per row; ``min_one`` counts an empty list as one link."""
     n = F.size("links").cast("bigint")
