@@ -20,8 +20,8 @@ Execution plan:
   round 0; without one it is checkpointed to the session's shared
   checkpoint folder.
 * Topic resets join the per-node sums after aggregation, so the topic table
-  never meets a skewed key.  Several rank vectors (one per topic set) run in
-  the same loop keyed by a group column.
+  never meets a skewed key.  Several topics rank the same nodes, so they run
+  in the same loop as further rank columns of each node.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ RESET = 0.15
 DAMPING = 0.85
 # Edges per cached partition of the rank loop.
 EDGES_PER_PARTITION = 1_000_000
-# Topic sets up to this many are broadcast when every node starts in each.
-GROUP_BROADCAST_ROWS = 10_000
+# Topics that are ranked in one loop, as columns of one row per node.
+TOPICS_TOGETHER = 50
 
 
 def pooled_adjacency(parsed: DataFrame, line_col: str = "line") -> DataFrame:
@@ -116,22 +116,20 @@ def iterate_ranks(
     rounds: int,
     damping: float = DAMPING,
     reset: float = RESET,
-    topics: DataFrame | None = None,
-    group: tuple[str, ...] = (),
+    resets: DataFrame | None = None,
+    vectors: tuple[str, ...] = ("rank",),
     state_dir: str | None = None,
     save_every: int = 5,
     stop_after: int | None = None,
-    start_groups: DataFrame | None = None,
 ) -> DataFrame:
-    """Run the rank rounds and return ``*group, title, rank`` after the last one.
+    """Run the rank rounds and return ``title`` and the rank columns ``vectors`` after the last one.
 
-    ``edges``: ``src``, ``dst``, ``w``.  ``start``: ``*group, title`` of the
-    nodes ranked 1.0 at round 0, or ``None`` for the sources of ``edges``
-    (which gives the same ranks after one or more rounds), paired with every
-    row of ``start_groups`` (the distinct ``*group`` keys) when given.  Without ``topics`` every ranked node gets
-    ``reset``; with ``topics`` (``*group, title``) only its nodes do and the
-    others get 0.  ``stop_after`` ends the run after that round, as an
-    interruption would, leaving the saved state behind.
+    ``edges``: ``src``, ``dst``, ``w``.  ``start``: ``title`` of the nodes
+    ranked 1.0 at round 0, or ``None`` for the sources of ``edges`` (which gives
+    the same ranks after one or more rounds).  Every ranked node gets ``reset``,
+    or with ``resets`` (one row per ``title``, a column for each of ``vectors``)
+    the value given there, 0 where there is none.  ``stop_after`` ends the run
+    after that round, as an interruption would, leaving the saved state behind.
 
     With ``state_dir`` every save is a Parquet folder there, and a later call
     with the same folder resumes from the last completed one.  Without it the
@@ -141,7 +139,6 @@ def iterate_ranks(
     resumable = state_dir is not None
     if not resumable:
         checkpoint_root(spark)
-    keys = list(group)
     last = rounds if stop_after is None else min(rounds, stop_after)
     # A save of a later round than asked for is of no use here.
     done = [s for s in _saved(spark, state_dir, "round") if s[0] <= last] if resumable else []
@@ -173,16 +170,9 @@ def iterate_ranks(
                 # the cached edges are all the round-0 nodes that matter; they are
                 # already partitioned by node.
                 start = cached.select(F.col("src").alias("title")).distinct()
-                if start_groups is not None:
-                    # One rank vector per group: the pairs are the result's own size.
-                    n_groups = start_groups.count()
-                    groups = F.broadcast(start_groups) if n_groups <= GROUP_BROADCAST_ROWS else start_groups
-                    start = start.crossJoin(groups)
-            ranks = start.select(*keys, "title").distinct().withColumn("rank", F.lit(1.0))
-        if topics is not None:
-            flags = topics.select(*keys, F.col("title").alias("dst")).distinct().withColumn(
-                "_topic", F.lit(True)
-            )
+            ranks = start.select("title").distinct().select("title", *[F.lit(1.0).alias(v) for v in vectors])
+        if resets is not None:
+            given = resets.select(F.col("title").alias("dst"), *[F.col(v).alias(f"_reset_{v}") for v in vectors])
 
         while current < last:
             current += 1
@@ -191,22 +181,14 @@ def iterate_ranks(
             # so neither side is shuffled and each round has one exchange, the
             # partially aggregated contributions.
             prev = ranks.withColumnRenamed("title", "src").hint("merge")
-            contrib = cached.join(prev, "src").select(
-                *keys, "dst", (F.col("rank") * F.col("w")).alias("c")
-            )
-            sums = contrib.groupBy(*keys, "dst").agg(F.sum("c").alias("s"))
-            if topics is None:
-                ranks = sums.select(
-                    *keys, F.col("dst").alias("title"), (F.lit(reset) + F.lit(damping) * F.col("s")).alias("rank")
-                )
-            else:
-                ranks = sums.join(flags, [*keys, "dst"], "left").select(
-                    *keys,
-                    F.col("dst").alias("title"),
-                    F.when(F.col("_topic").isNotNull(), F.lit(reset) + F.lit(damping) * F.col("s"))
-                    .otherwise(F.lit(damping) * F.col("s"))
-                    .alias("rank"),
-                )
+            contrib = cached.join(prev, "src").select("dst", *[(F.col(v) * F.col("w")).alias(v) for v in vectors])
+            sums = contrib.groupBy("dst").agg(*[F.sum(v).alias(v) for v in vectors])
+            if resets is not None:
+                sums = sums.join(given, "dst", "left")
+            ranks = sums.select(F.col("dst").alias("title"), *[
+                ((F.lit(reset) if resets is None else F.coalesce(f"_reset_{v}", F.lit(0.0))) + F.lit(damping) * F.col(v)).alias(v)
+                for v in vectors
+            ])
             if current % save_every == 0 or current == last:
                 if resumable:
                     ranks = _save(ranks, state_dir, "round", current)
@@ -249,31 +231,51 @@ def topic_pagerank(
     rounds: int = 11,
     damping: float = DAMPING,
     reset: float = RESET,
-    group: tuple[str, ...] = (),
     state_dir: str | None = None,
     save_every: int = 5,
 ) -> DataFrame:
-    """Topic-sensitive PageRank; with ``group`` one vector per topic set."""
-    if rounds == 0:
-        titles = graph.select("title")
-        start = topics.select(*group).distinct().crossJoin(titles) if group else titles
-    else:
-        start = None
+    """PageRank in which only the titles of ``topics`` get ``reset``."""
     return iterate_ranks(
         spark,
         weighted_edges(graph),
-        start,
+        graph.select("title") if rounds == 0 else None,
         rounds,
         damping,
-        reset,
-        topics=topics,
-        group=group,
+        resets=topics.select("title").distinct().withColumn("rank", F.lit(reset)),
         state_dir=state_dir,
         save_every=save_every,
-        start_groups=topics.select(*group).distinct() if group else None,
     )
 
 
+def topic_pageranks(
+    spark: SparkSession,
+    graph: DataFrame,
+    topics: DataFrame,
+    rounds: int = 11,
+    damping: float = DAMPING,
+    reset: float = RESET,
+) -> DataFrame:
+    """``topic_pagerank`` for each ``path`` of ``topics``: ``path``, ``title``, ``rank``.
+
+    Only the names of the topics come to the driver.  ``TOPICS_TOGETHER`` of them
+    at a time share one loop, in which a node is one row with a rank for each.
+    """
+    paths = sorted(r["path"] for r in topics.select("path").distinct().collect())
+    ranked = spark.createDataFrame([], "path string, title string, rank double")
+    for at in range(0, len(paths), TOPICS_TOGETHER):
+        names = {f"rank{i}": path for i, path in enumerate(paths[at:at + TOPICS_TOGETHER])}
+        resets = topics.groupBy("title").agg(
+            *[F.max(F.when(F.col("path") == path, F.lit(reset))).alias(v) for v, path in names.items()]
+        )
+        ranks = iterate_ranks(
+            spark, weighted_edges(graph), graph.select("title") if rounds == 0 else None, rounds, damping,
+            resets=resets, vectors=tuple(names),
+        )
+        each = F.array(*[F.struct(F.lit(path).alias("path"), F.col(v).alias("rank")) for v, path in names.items()])
+        ranked = ranked.union(ranks.select("title", F.explode(each).alias("r")).select("r.path", "title", "r.rank"))
+    return ranked
+
+
 def normalize_ranks(ranks: DataFrame) -> DataFrame:
     """``(rank - min) / (max - min)`` per title (its largest rank), 0.0 when max = min."""
     bounds = ranks.agg(F.min("rank").alias("_lo"), F.max("rank").alias("_hi"))

@@ -257,9 +257,7 @@ def topic_pagerank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_pagerank_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic-sensitive PageRank for every topic file in one loop."""
     sets = topic_sets(load_table(spark, tables_dir, "topic_titles"))
-    return ranking.topic_pagerank(
-        spark, adjacency_graph(spark, tables_dir), sets, group=("path",)
-    ).select("path", "title", "rank")
+    return ranking.topic_pageranks(spark, adjacency_graph(spark, tables_dir), sets)
 
 
 # ---- DuckDB SQL over views of the tables ------------------------------

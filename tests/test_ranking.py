@@ -53,6 +53,16 @@ def test_topic_with_every_node_equals_plain(spark, hand):
     )
 
 
+def test_topics_in_several_loops(spark, hand, monkeypatch):
+    monkeypatch.setattr(ranking, "TOPICS_TOGETHER", 2)
+    sets = {"p": ["A", "D"], "q": ["A"], "r": ["nowhere"]}
+    topics = spark.createDataFrame([(p, t) for p, titles in sets.items() for t in titles], "path string, title string")
+    got = ranking.topic_pageranks(spark, hand, topics, rounds=3).collect()
+    for path in sets:
+        alone = ranking.topic_pagerank(spark, hand, topics.where(F.col("path") == path), rounds=3)
+        assert {r.title: round(r.rank, 6) for r in got if r.path == path} == as_dict(alone)
+
+
 def test_restart_resumes_from_saved_round(spark, hand, tmp_path):
     state = str(tmp_path / "state")
     partial = ranking.pagerank(spark, hand, state_dir=state, save_every=1, stop_after=7)
