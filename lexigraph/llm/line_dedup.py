@@ -1,10 +1,11 @@
 """Removal of boilerplate lines by how many of a site's pages hold them.
 
-Pages are grouped by host.  For every line the pages that contain it are
-counted and divided by the host's number of pages; lines above a ratio are
-dropped from all pages of that host.  Menus, notices and footers go, and a line
-that is common on one site stays on the others.  All of it is Spark's own
-expressions.
+Pages are grouped by host.  For every line the different pages that contain it
+are counted and divided by the host's number of different pages; lines above a
+ratio are dropped from all pages of that host.  Menus, notices and footers go,
+and a line that is common on one site stays on the others.  Copies of a page
+count once, so a page does not become boilerplate by being repeated.  All of it
+is Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -29,14 +30,17 @@ def _lines(text: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """(``host``, ``keys``): the hashes of the boilerplate lines of every host that has any.
 
-    A page counts once for each line, outer blanks and empty lines aside.  A host has
-    at most 1/``ratio`` times as many such lines as its pages have lines on average.
+    A page counts once for each line, outer blanks and empty lines aside, and pages
+    with the same lines in the same order count as one.  A host has at most
+    1/``ratio`` times as many such lines as its pages have lines on average.
     A null host is a host of its own.
     """
-    pages = docs.select(F.col(host).alias("host"), F.col("text").alias("text"))
-    totals = pages.groupBy("host").count().toDF("site", "pages")
     keys = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), _line_key))
-    on_pages = pages.select("host", F.explode(keys).alias("key")).groupBy("host", "key").agg(F.count("*").alias("n"))
+    pages = docs.select(F.col(host).alias("host"), keys.alias("keys")).distinct()
+    totals = pages.groupBy("host").count().toDF("site", "pages")
+    # The outer form adds no filter below, so both counts read the same shuffled pages.
+    lines = pages.select("host", F.explode_outer("keys").alias("key")).where("key IS NOT NULL")
+    on_pages = lines.groupBy("host", "key").agg(F.count("*").alias("n"))
     return on_pages.where(F.col("n") >= least_pages).join(totals, F.col("host").eqNullSafe(F.col("site"))).where(
         F.col("n") > ratio * F.col("pages")).groupBy("host").agg(F.collect_list("key").alias("keys"))
 
