@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from lexigraph.llm.staging import small, staged
 
-#: A line is boilerplate on a host if it is on more than this share of the pages and on this many pages at least.
-RATIO, LEAST_PAGES = 0.1, 10
+#: A line is boilerplate on a host if it is on more than this share of the different pages and on this many of them at least.
+RATIO, LEAST_PAGES = 0.1, 3
 
 
 def _line_key(line: Column) -> Column:

@@ -32,7 +32,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that more than a tenth of its source's documents hold."""
+    """Every document without the lines that more than a tenth, and at least three, of its source's different documents hold."""
     cleaned = line_dedup.drop_boilerplate(_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
     return cleaned.select("doc.doc_id", "doc.source", F.col("clean_text").alias("text"), "n_lines", "n_dropped")
 

@@ -135,6 +135,13 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
     assert out == {i: t.removeprefix("Home\n") for i, t in enumerate(pages)}
 
 
+def test_boilerplate_of_small_sites(spark):
+    pages = [f"story {i}\n" + ("menu" if i < 4 else "twice" if i < 6 else f"end {i}") for i in range(15)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(pages)], "doc_id long, text string, source string")
+    out = {x["doc"]["doc_id"]: x["clean_text"] for x in line_dedup.drop_boilerplate(docs).collect()}
+    assert out == {i: t.removesuffix("\nmenu") for i, t in enumerate(pages)}
+
+
 def test_native_operators_run_no_python(spark, tmp_path):
     docs = spark.createDataFrame([(1, "a", "s")], "doc_id long, text string, source string")
     for df in (exact_dedup.exact_duplicates(docs), line_dedup.drop_boilerplate(docs), line_dedup.boilerplate_lines(docs)):
