@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lexigraph.llm.spans import merged_runs
 
 #: Bytes of a chunk; the average is about ``LEAST`` + 2 ** ``BITS``.  A last chunk below ``LEAST`` always stays.
-LEAST, MOST, BITS = 32, 512, 6
+LEAST, MOST, BITS = 32, 512, 5
 #: Bytes whose hash is computed at once, apart from a single longer text.
 _PORTION = 1 << 22
 #: One random 32-bit number for each byte value.

@@ -109,6 +109,15 @@ def test_chunks_resist_insertions_and_keep_the_first_copy(spark):
             assert len(text) - len(kept) > len(passage) / 3 and passage not in kept and text[:200] in kept
 
 
+def test_few_repeated_passages_of_51_words_escape(spark):
+    r = random.Random(12)
+    fresh = lambda n: " ".join("".join(r.choices("abcdefghijklmnop", k=r.randint(2, 9))) for _ in range(n))
+    passages = [fresh(51) for _ in range(600)]
+    rows = [(i, f"{fresh(r.randint(20, 60))} {p} {fresh(20)}") for i, p in enumerate(passages * 2)]
+    found = chunk_dedup.repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.count() > 0.97 * len(passages)
+
+
 def test_chunks_cover_the_text():
     for text in made_up_texts(3, 80)[1:]:
         raw = text.encode() * 9
