@@ -14,6 +14,7 @@ from lexigraph.llm import (
     language_id,
     line_dedup,
     packing,
+    phrases,
     secrets,
     simhash,
     spans,
@@ -95,3 +96,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays of every group of equal texts."""
     return exact_dedup.exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def collocated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most of the time."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
