@@ -16,7 +16,7 @@ counts of its pairs, triples and quadruples.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,7 +29,7 @@ BURST, FULL = 1 << 14, 1 << 20
 #: Words to number and count at a time.
 STEP = 1 << 17
 _SHARED = 1 << (WORD_BITS - SHARED_BITS)
-_MASK = (1 << WORD_BITS) - 1
+_MASK, _LOW = (1 << WORD_BITS) - 1, (1 << 32) - 1
 
 
 def _pack(raw: bytes) -> bytes:
@@ -65,7 +65,7 @@ class HatTrie:
     """Counts of windows of up to four word numbers below 2 ** ``WORD_BITS``."""
 
     def __init__(self) -> None:
-        self.containers: dict[int, Counter] = {}
+        self.containers: dict[int, Counter] = defaultdict(Counter)
         self.burst = np.zeros(_SHARED, bool)
         self.entries = 0
 
@@ -85,7 +85,7 @@ class HatTrie:
         edges = np.flatnonzero(np.diff(place, prepend=-1, append=-1))
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
             number = int(place[a])
-            held = self.containers.setdefault(number, Counter())
+            held = self.containers[number]
             before = len(held)
             held.update(keys[a:b])
             self.entries += len(held) - before
@@ -97,7 +97,7 @@ class HatTrie:
         self.burst[number] = True
         for key, n in self.containers.pop(number).items():
             word = (number << SHARED_BITS) | (key >> 3 * WORD_BITS)
-            self.containers.setdefault(_SHARED + word, Counter())[key] = n
+            self.containers[_SHARED + word][key] = n
 
     def take(self, left: int = 0) -> np.ndarray:
         """Remove the largest subtrees until at most ``left`` entries stay; columns: four words and the count."""
@@ -119,32 +119,32 @@ def sorted_runs(taken: np.ndarray, words: list[bytes], partitions: int) -> Itera
     """(partition, words, entries) of what left a trie: pairs with their totals, and all longer windows."""
     if not taken.shape[1]:
         return
-    used, local = np.unique(taken[:4], return_inverse=True)
-    spelled = [words[i] for i in used.tolist()]
-    alphabetic = sorted(range(len(used)), key=spelled.__getitem__)
-    rank = np.empty(len(used), np.int64)
-    rank[alphabetic] = np.arange(len(used))
-    spelled = [spelled[i] for i in alphabetic]
-    rows = np.concatenate([rank[local].reshape(4, -1) + (spelled[0] != b""), taken[4:]])  # 0 stands for no word
-    rows = rows[:, np.lexsort(rows[3::-1])]
-    lead = np.flatnonzero(np.append(True, (np.diff(rows[:2]) != 0).any(axis=0)))
-    pairs = np.concatenate([rows[:2, lead], np.zeros((2, len(lead)), np.int64), np.add.reduceat(rows[4:], lead, axis=1)])
-    rows = np.concatenate([pairs, rows[:, rows[2] > 0]], axis=1)
-    if spelled[0] != b"":
-        spelled.insert(0, b"")
-    mixed = np.fromiter(map(zlib.crc32, spelled), np.uint64, len(spelled))
-    key = np.zeros(rows.shape[1], np.uint64)
-    for k in range(3):
-        key = (key ^ mixed[rows[k]]) * np.uint64(0x9E3779B97F4A7C15)
+    alphabetic = np.array(sorted(range(len(words)), key=words.__getitem__))  # 0, no word, stays first
+    rank = np.empty(len(words), np.int64)
+    rank[alphabetic] = np.arange(len(words))
+    high, low = (rank[taken[0]] << 32) | rank[taken[1]], (rank[taken[2]] << 32) | rank[taken[3]]
+    order = np.lexsort((low, high))
+    high, low, count = high[order], low[order], taken[4, order]
+    lead = np.flatnonzero(np.diff(high, prepend=-1))
+    longer = low > 0
+    count = np.concatenate([np.add.reduceat(count, lead), count[longer]]).astype(np.uint32)
+    high, low = np.concatenate([high[lead], high[longer]]), np.concatenate([np.zeros(len(lead), np.int64), low[longer]])
+    mixed = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))[alphabetic]
+    key = np.zeros(len(high), np.uint64)
+    for word in (high >> 32, high & _LOW, low >> 32):
+        key = (key ^ mixed[word]) * np.uint64(0x9E3779B97F4A7C15)
         key ^= key >> np.uint64(32)
-    part = (key % np.uint64(partitions)).astype(np.int64)
+    part = (key % np.uint64(partitions)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+    local = np.empty(len(words), np.uint32)
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        own = rows[:, order[a:b]]
-        used, local = np.unique(np.concatenate([np.zeros((4, 1), np.int64), own[:4]], axis=1), return_inverse=True)
-        entries = np.concatenate([local.reshape(4, -1)[:, 1:], own[4:]]).astype(np.uint32)
-        yield int(part[order[a]]), _pack(b" ".join([spelled[i] for i in used.tolist()])), _pack(entries.tobytes())
+        own = order[a:b]
+        ids = np.stack([high[own] >> 32, high[own] & _LOW, low[own] >> 32, low[own] & _LOW])
+        used = np.unique(np.append(ids, 0))
+        local[used] = np.arange(len(used))
+        entries = np.concatenate([local[ids], count[own][None, :]])
+        yield int(part[own[0]]), _pack(b" ".join([words[i] for i in alphabetic[used].tolist()])), _pack(entries.tobytes())
 
 
 def merged_counts(packed: list[tuple[bytes, bytes]], least: int) -> Iterator[tuple[int, str, int]]:
@@ -152,15 +152,18 @@ def merged_counts(packed: list[tuple[bytes, bytes]], least: int) -> Iterator[tup
     runs = [(_unpack(words).split(b" "), np.frombuffer(_unpack(rows), np.uint32).reshape(5, -1)) for words, rows in packed]
     spelled = sorted(set().union(*(words for words, _ in runs)))
     number = {w: i for i, w in enumerate(spelled)}
-    rows = np.concatenate([
-        np.concatenate([np.fromiter(map(number.__getitem__, words), np.int64, len(words))[entries[:4]], entries[4:].astype(np.int64)])
-        for words, entries in runs], axis=1)
-    rows = rows[:, np.lexsort(((rows[2] << 32) | rows[3], (rows[0] << 32) | rows[1]))]
-    for size in (2, 3, 4):
-        own = rows[:, (rows[size - 1] > 0) & ((rows[2] == 0) if size == 2 else True)]
-        if not own.shape[1]:
-            continue
-        lead = np.flatnonzero(np.append(True, (np.diff(own[:size]) != 0).any(axis=0)))
-        count = np.add.reduceat(own[4], lead)
-        for k in np.flatnonzero(count >= least).tolist():
-            yield size, b" ".join([spelled[i] for i in own[:size, lead[k]].tolist()]).decode(), int(count[k])
+    highs, lows = [], []
+    for words, entries in runs:
+        rank = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+        highs.append((rank[entries[0]] << 32) | rank[entries[1]])
+        lows.append((rank[entries[2]] << 32) | rank[entries[3]])
+    high, low = np.concatenate(highs), np.concatenate(lows)
+    order = np.lexsort((low, high))
+    high, low, count = high[order], low[order], np.concatenate([entries[4] for _, entries in runs])[order].astype(np.int64)
+    for size, own, ending in ((2, low == 0, low), (3, low > 0, low >> 32), (4, low & _LOW > 0, low)):
+        first, last, n = high[own], ending[own], count[own]
+        lead = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (last[1:] != last[:-1]))[:len(n)])
+        total = np.add.reduceat(n, lead) if len(n) else n
+        often = np.flatnonzero(total >= least)
+        for a, b, n in zip(high[own][lead[often]].tolist(), low[own][lead[often]].tolist(), total[often].tolist()):
+            yield size, b" ".join([spelled[i] for i in (a >> 32, a & _LOW, b >> 32, b & _LOW)[:size]]).decode(), n

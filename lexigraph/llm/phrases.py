@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ def tokens(texts: list[str]) -> list[bytes]:
     return _SPLIT.sub(b" " + _GAP + b" ", raw).split()
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+def _portions(batches: Iterator[pa.RecordBatch], split: Callable[[list[str]], list[bytes]] = tokens) -> Iterator[tuple[str, list[bytes]]]:
     """(language, words) of portions of texts."""
     held, size = defaultdict(list), 0
     for batch in batches:
@@ -46,13 +46,13 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[byt
             held[lang].append(text.as_py())
             size += len(held[lang][-1])
             if size >= _PORTION:
-                yield from ((k, tokens(v)) for k, v in held.items())
+                yield from ((k, split(v)) for k, v in held.items())
                 held, size = defaultdict(list), 0
-    yield from ((k, tokens(v)) for k, v in held.items())
+    yield from ((k, split(v)) for k, v in held.items())
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(``lang``, ``phrase``, ``n``) of every word of (``lang``, ``text``)."""
+def word_counts(texts: DataFrame, split: Callable[[list[str]], list[bytes]] = tokens) -> DataFrame:
+    """(``lang``, ``phrase``, ``n``) of every word that ``split`` finds in (``lang``, ``text``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Counter] = defaultdict(Counter)
@@ -65,7 +65,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
                                                  ["lang", "phrase", "n"])
             held.clear()
 
-        for lang, words in _portions(batches):
+        for lang, words in _portions(batches, split):
             held[lang].update(words)
             if sum(map(len, held.values())) > _WORDS:
                 yield from rows()

@@ -13,6 +13,7 @@ from lexigraph.llm import (
     exact_dedup,
     language_id,
     line_dedup,
+    lm_scoring,
     packing,
     phrases,
     secrets,
@@ -101,3 +102,11 @@ def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collocated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words stand together most of the time."""
     return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under models of four fifths of the documents; the other fifth is held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1
+    scores = lm_scoring.score_documents(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
