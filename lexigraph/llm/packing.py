@@ -7,8 +7,8 @@ plan by its rank among the pieces of its length.  No list of documents is
 ever gathered.
 
 The plan fills sequences from the longest piece down.  For what is missing it
-looks up one length, a pair or a triple that sums to exactly the gap, as far as
-pieces of these lengths are left; where no such sum exists, the longest piece
+looks up one length, a pair or a triple that sums to exactly the gap in an index
+that follows which lengths are left; where no such sum exists, the longest piece
 that fits goes in and the smaller gap is looked up again.
 """
 
@@ -33,27 +33,51 @@ CAPACITY = 4096
 RANKED_TOGETHER = 10_000
 
 
-def exact_fill(left: np.ndarray, gap: int) -> list[int] | None:
-    """One, two or three lengths with pieces left that sum to ``gap``, the longest first; None if there are none."""
-    if left[gap]:
-        return [gap]
+class LengthSums:
+    """How many pieces of each length are left, and an index of the sums of two of them.
 
-    def pair(total: int, most: int) -> list[int] | None:
-        long = np.arange((total + 1) // 2, min(total - 1, most) + 1)
-        fits = (left[long] > 0) & (left[total - long] > (long * 2 == total))
-        return [int(x := long[fits][-1]), total - int(x)] if fits.any() else None
+    ``pairs[n]``: in how many ways two pieces that are left add up to n.  A triple is a
+    length whose complement is in the index.
+    """
 
-    if found := pair(gap, gap):
-        return found
-    for longest in (np.flatnonzero(left[:gap - 1])[::-1]).tolist():
-        if longest * 3 < gap:
+    def __init__(self, left: np.ndarray) -> None:
+        self.left, self.pairs = np.zeros_like(left), np.zeros_like(left)
+        for length in np.flatnonzero(left).tolist():
+            self.add(length, int(left[length]))
+
+    def add(self, length: int, times: int) -> None:
+        """Add ``times`` pieces of this length, or take some away."""
+        before = int(self.left[length])
+        self.left[length] = after = before + times
+        if (before > 1) != (after > 1) and 2 * length < len(self.left):
+            self.pairs[2 * length] += 1 if after > 1 else -1
+        if (before > 0) != (after > 0):
+            other = self.left[:len(self.left) - length] > 0
+            other[length:length + 1] = False
+            self.pairs[length:] += other if after else -other.astype(np.int64)
+
+    def pair(self, total: int) -> list[int] | None:
+        """Two lengths that are left and add up to ``total``, the longer first and as long as possible."""
+        if not self.pairs[total]:
             return None
-        left[longest] -= 1
-        rest = pair(gap - longest, longest)
-        left[longest] += 1
-        if rest:
-            return [longest, *rest]
-    return None
+        long = np.arange((total + 1) // 2, total)
+        long = int(long[(self.left[long] > 0) & (self.left[total - long] > (long * 2 == total))][-1])
+        return [long, total - long]
+
+    def fill(self, gap: int) -> list[int] | None:
+        """One, two or three lengths that are left and add up to ``gap``, the longest first; None if there are none."""
+        if self.left[gap]:
+            return [gap]
+        if found := self.pair(gap):
+            return found
+        longest = np.arange(-(-gap // 3), gap - 1)
+        for length in longest[(self.left[longest] > 0) & (self.pairs[gap - longest] > 0)][::-1].tolist():
+            self.add(length, -1)  # the pair may need the same length
+            rest = self.pair(gap - length)
+            self.add(length, 1)
+            if rest:
+                return sorted([length, *rest], reverse=True)
+        return None
 
 
 @dataclass
@@ -80,37 +104,37 @@ def plan(counts: dict[int, int], capacity: int) -> Plan:
     Every round repeats one combination as often as its pieces allow, so the number
     of rounds follows the number of lengths and not that of pieces.
     """
-    left = np.zeros(capacity + 1, np.int64)
-    for length, n in counts.items():
-        left[length] = n
+    given = np.zeros(capacity + 1, np.int64)
+    given[list(counts)] = list(counts.values())
+    sums = LengthSums(given)
+    left = sums.left
     used = np.zeros(capacity + 1, np.int64)
     runs: dict[int, list[tuple[int, int, int]]] = {}
     sequences = 0
     for first in range(capacity, 0, -1):
         while left[first]:
             together, gap = [first], capacity - first
-            left[first] -= 1
+            sums.add(first, -1)
             while gap:
-                more = exact_fill(left, gap)
+                more = sums.fill(gap)
                 if not more:
                     fitting = np.flatnonzero(left[:gap + 1])
                     if not len(fitting):
                         break
                     more = [int(fitting[-1])]
                 for length in more:
-                    left[length] -= 1
+                    sums.add(length, -1)
                     gap -= length
                 together += more
             needs = Counter(together)
-            for length, n in needs.items():
-                left[length] += n
-            times = min(int(left[length]) // n for length, n in needs.items())
+            times = min((int(left[length]) + n) // n for length, n in needs.items())
             offset = 0
             for length in together:
                 runs.setdefault(length, []).append((int(used[length]), sequences, offset))
                 used[length] += times
-                left[length] -= times
                 offset += length
+            for length, n in needs.items():
+                sums.add(length, n - n * times)
             sequences += times
     return Plan({k: tuple(np.array(x, np.int64) for x in zip(*v)) for k, v in runs.items()}, sequences)
 

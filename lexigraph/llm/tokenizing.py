@@ -92,33 +92,57 @@ class ByteLevelCounter:
 
 
 class WordEncoder:
-    """Token ids for BPE that drops white space and treats what lies between separately."""
+    """Token ids for BPE that drops white space and treats what lies between separately.
+
+    A word also ends where punctuation or a digit follows an ASCII letter, unless a
+    special string may lie there.  Words of ASCII letters need no normalising but
+    lower case, so the tokenizer's model encodes them without the steps before it.
+    """
+
+    WORD_END = re.compile(rb"[!-@\[-`{}~](?<=[A-Za-z].)")
 
     def __init__(self, path: str) -> None:
         self.tokenizer = load(path)
         steps = _settings(self.tokenizer.pre_tokenizer).get("pretokenizers", [])
+        pattern = steps[0].get("pattern", {}).get("Regex", r"\s") if steps else r"\s"
         self.exact_pieces = (
             bool(steps) and steps[0]["type"] == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"]
-            and r"\s" not in re.sub(r"\[\^[^\]]*\]", "", steps[0]["pattern"].get("Regex", r"\s"))
+            and r"\s" not in re.sub(r"\[\^[^\]]*\]", "", pattern)
             and _specials_without_space(self.tokenizer)
         )
+        specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.letters_apart = (
+            self.exact_pieces and r"[\p{L}]+" in pattern.split("|") and not any(self.WORD_END.search(t.encode()) for t in specials)
+            and all(self._letters(w) == self.tokenizer.encode(w, add_special_tokens=False).ids for w in ("The", "zyxwvuTSRQ", "i"))
+        )
         self.known: dict[bytes, bytes] = {}
 
+    def _letters(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.lower())]
+
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         pack = lambda ids: array("I", ids).tobytes()
         if not self.exact_pieces:
             return [pack(self.tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
-        known = self.known
-        cut = [t.encode().split() for t in texts]
-        new = list({w for p in cut for w in p if w not in known})
-        here = {}
+        known, apart = self.known, self.letters_apart
+        cut = [(self.WORD_END.sub(rb" \g<0>", t.encode()) if apart else t.encode()).split() for t in texts]
+        here, new = {}, []
+        for w in set().union(*cut).difference(known):
+            if apart and w.isalpha():
+                _place(w, known, here)[w] = pack(self._letters(w.decode()))
+            else:
+                new.append(w)
         for k in range(0, len(new), PIECES):
             some = new[k:k + PIECES]
             found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
             for w, e in zip(some, found):
                 _place(w, known, here)[w] = pack(e.ids)
-        return [b"".join([known[w] if w in known else here[w] for w in p]) for p in cut]
+        known.update(here)
+        found = [b"".join(map(known.__getitem__, p)) for p in cut]
+        for w in here:
+            del known[w]
+        return found
 
 
 @lru_cache(maxsize=2)

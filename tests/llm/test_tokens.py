@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 from array import array
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ ODD = [
     "", " ", "  \n\t ", "a", " a", "a ", "a  b   c", "a \n b\n\n c\r\nd", "we're they'll it's '", "x<|endoftext|> y <|endoftext|>",
     "<|startoftext|>a", "é è é ́x", "tab\tword nbsp em 　ideographic", "東京 は 大きい。", "1234 5 67,890.5",
     "a" * 300, "!!! ??? ...", "İstanbul ΣΑΣ ß", "\x1c\x1d a \x1f b", "👩‍👩‍👧 ok", "a​ b", "end with spaces   ", "_under_score__ x_y",
+    "Word's, (Words) a1b2 x-y'll A.B.C. don't!?don't", "e\u0301a, e,\u0301 a\u0301.", "ab<|endoftext|>cd ab|cd endoftext|>", "NASA,NASA 'TIS o'clock's",
 ]
 
 
@@ -98,9 +100,26 @@ def test_plan_is_close_to_the_least_number_of_sequences():
 def test_exact_sums_are_found():
     left = np.zeros(101, np.int64)
     left[[60, 30, 10]] = 1
-    assert packing.exact_fill(left, 60) == [60]
-    assert packing.exact_fill(left, 90) == [60, 30]
-    assert packing.exact_fill(left, 100) == [60, 30, 10]
-    assert packing.exact_fill(left, 20) is None  # there is only one piece of 10
-    left[10] = 2
-    assert packing.exact_fill(left, 20) == [10, 10]
+    sums = packing.LengthSums(left)
+    assert sums.fill(60) == [60]
+    assert sums.fill(90) == [60, 30]
+    assert sums.fill(100) == [60, 30, 10]
+    assert sums.fill(20) is None  # there is only one piece of 10
+    sums.add(10, 1)
+    assert sums.fill(20) == [10, 10]
+
+
+def test_sums_follow_what_is_left():
+    r = np.random.default_rng(2)
+    sums = packing.LengthSums(r.integers(0, 3, 61) * (np.arange(61) > 0))
+    for _ in range(300):
+        length = int(r.integers(1, 61))
+        sums.add(length, int(r.integers(-sums.left[length], 3)))
+        pieces = [int(x) for x in np.repeat(np.arange(61), np.minimum(sums.left, 3))]
+        gap = int(r.integers(1, 61))
+        found = sums.fill(gap)
+        possible = any(sum(c) == gap for k in (1, 2, 3) for c in combinations(pieces, k)) if len(pieces) < 40 else found
+        assert bool(found) == bool(possible)
+        if found:
+            assert sum(found) == gap and found == sorted(found, reverse=True)
+            assert all(found.count(x) <= sums.left[x] for x in found)
