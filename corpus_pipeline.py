@@ -20,7 +20,8 @@ LEAST_LANGUAGE_SCORE = 0.5
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language can be told; a missing ``lang`` is filled in.
 
-    Texts that are null, have no letters or fit no language clearly go.
+    Texts that are null or have no letters go.  A text in a language that was not
+    learned is taken for the closest one, as the score compares learned languages only.
     """
     told = language_id.identify(docs, language_id.train(docs)).where(
         (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
@@ -35,14 +36,24 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    return drop_documents(docs, simhash.near_duplicates(docs).where("doc_id != component_id"))
+    """The document with the smallest id of every group of near duplicates, and one of rows that are equal in id and text."""
+    row = F.struct("doc_id", F.xxhash64("text").alias("digest"))  # tells rows apart that repeat an id
+    groups = staged(simhash.near_duplicates(docs.select(row.alias("doc_id"), "text")), "near-duplicates")
+    kept = drop_documents(docs, groups.where("doc_id != component_id").select("doc_id"), row)
+    copies = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = drop_documents(kept, copies, row)
+    if not copies.limit(1).count():
+        return once
+    again = kept.join(copies.toDF("copied"), F.col("copied") == row, "left_semi")
+    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no item of the table ``benchmark``."""
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    return drop_documents(docs, decontamination.benchmark_matches(docs, benchmark))
+    row = F.xxhash64("doc_id", "text")  # tells rows apart that repeat an id
+    leaks = decontamination.benchmark_matches(docs.select(row.alias("doc_id"), "text"), benchmark)
+    return drop_documents(docs, leaks.select("doc_id"), row)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

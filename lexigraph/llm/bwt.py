@@ -10,7 +10,8 @@ earlier, which a stable counting sort of the transforms' symbols does.  After n
 rounds the rows of all shards stand sorted by their first n symbols.  Rows that
 share these symbols form intervals, and an interval of the next round is one
 symbol and one interval of this round, so common prefixes come without
-comparing any text.
+comparing any text.  A row that is alone in its interval has no equal, nor have the
+rows that begin earlier; it leaves the interleave, which soon holds repeats only.
 """
 
 from __future__ import annotations
@@ -54,22 +55,24 @@ def build(text: np.ndarray) -> Shard:
 
 
 def merge(shards: list[Shard], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """All shards' rows in order of their first ``depth`` symbols.
+    """All rows that share their first ``depth`` symbols with another, in order of these.
 
     Returns the row numbers (counted through the shards one after another) and the
     number of the interval of equal prefixes that each belongs to.
     """
     transforms = np.concatenate([s.transform for s in shards])
-    kind = np.uint8 if len(shards) <= 256 else np.uint16
-    source = np.repeat(np.arange(len(shards), dtype=kind), [len(s.rows) for s in shards])
-    interval = np.zeros(len(source), np.int32)
-    symbol = np.empty(len(source), np.uint8)
-    change = np.zeros(len(source), bool)
+    before, at = np.empty(len(transforms), np.int32), 0  # the row that begins a symbol earlier
+    for shard in shards:
+        before[at + np.argsort(shard.transform, kind="stable")] = np.arange(at, at + len(shard.rows))
+        at += len(shard.rows)
+    row, interval = np.arange(at, dtype=np.int32), np.zeros(at, np.int32)
     for _ in range(depth):
-        symbol[np.argsort(source, kind="stable")] = transforms
+        symbol = transforms[row]
         moved = np.argsort(symbol, kind="stable")
-        source, interval, first = source[moved], interval[moved], symbol[moved]
-        np.not_equal(first[1:], first[:-1], out=change[1:])
-        change[1:] |= interval[1:] != interval[:-1]
-        interval = np.cumsum(change, dtype=np.int32)
-    return np.argsort(source, kind="stable"), interval
+        row, interval, symbol = before[row[moved]], interval[moved], symbol[moved]
+        new = np.ones(len(row) + 1, bool)
+        new[1:-1] = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
+        shared = ~(new[1:] & new[:-1])
+        interval = np.cumsum(new[:-1], dtype=np.int32)[shared]
+        row = row[shared]
+    return row, interval

@@ -32,6 +32,19 @@ _SHARED = 1 << (WORD_BITS - SHARED_BITS)
 _MASK, _LOW = (1 << WORD_BITS) - 1, (1 << 32) - 1
 
 
+def _planes(entries: np.ndarray) -> bytes:
+    """32-bit columns, the first as differences, with all first bytes before the second ones; this compresses much better."""
+    entries[0, 1:] = np.diff(entries[0])
+    return np.ascontiguousarray(entries.view(np.uint8).reshape(len(entries), -1, 4).transpose(0, 2, 1)).tobytes()
+
+
+def _entries(planes: bytes) -> np.ndarray:
+    """The five columns that ``_planes`` has laid out."""
+    entries = np.frombuffer(planes, np.uint8).reshape(5, 4, -1).transpose(0, 2, 1).copy().view(np.uint32)[..., 0]
+    entries[0] = np.cumsum(entries[0], dtype=np.uint32)
+    return entries
+
+
 def _pack(raw: bytes) -> bytes:
     return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
@@ -144,12 +157,12 @@ def sorted_runs(taken: np.ndarray, words: list[bytes], partitions: int) -> Itera
         used = np.unique(np.append(ids, 0))
         local[used] = np.arange(len(used))
         entries = np.concatenate([local[ids], count[own][None, :]])
-        yield int(part[own[0]]), _pack(b" ".join([words[i] for i in alphabetic[used].tolist()])), _pack(entries.tobytes())
+        yield int(part[own[0]]), _pack(b" ".join([words[i] for i in alphabetic[used].tolist()])), _pack(_planes(entries))
 
 
 def merged_counts(packed: list[tuple[bytes, bytes]], least: int) -> Iterator[tuple[int, str, int]]:
     """(words, phrase, count) of what a partition's runs hold ``least`` times or more together."""
-    runs = [(_unpack(words).split(b" "), np.frombuffer(_unpack(rows), np.uint32).reshape(5, -1)) for words, rows in packed]
+    runs = [(_unpack(words).split(b" "), _entries(_unpack(rows))) for words, rows in packed]
     spelled = sorted(set().union(*(words for words, _ in runs)))
     number = {w: i for i, w in enumerate(spelled)}
     highs, lows = [], []

@@ -136,7 +136,7 @@ def phrase_counts(texts: DataFrame, words: DataFrame, least: int = LEAST_COUNT)
                          "size": pa.array(size, pa.int32()), "n": pa.array(n, pa.int64())})
 
     runs = texts.mapInArrow(count, "lang string, part long, words binary, entries binary")
-    return runs.groupBy("lang", "part").applyInArrow(merge, "lang string, phrase string, size int, n long")
+    return runs.repartition(int(partitions), "lang", "part").groupBy("lang", "part").applyInArrow(merge, "lang string, phrase string, size int, n long")
 
 
 def collocations(docs: DataFrame, top: int = 2000, least: int = LEAST_COUNT) -> DataFrame:
@@ -170,7 +170,10 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = LEAST_COUNT) ->
     around = inner.select("lang", part(F.col("at.i"), F.col("at.k")).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
     kept = scored.join(around, ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (100 * F.col("longer") < COVERED * F.col("a")))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase"))
-    ranked = kept.withColumn("rank", rank).where(F.col("rank") <= top)
+    order = F.desc("best.score"), F.desc("a"), F.col("phrase")
+    # The best of each of 64 parts come first, so that the last step has few rows for any language.
+    parts = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
+    best = kept.withColumn("place", F.row_number().over(parts)).where(F.col("place") <= top)
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     return ranked.join(totals, F.col("lang") == F.col("tongue")).select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "best.l", "best.r", "n", "best.score")

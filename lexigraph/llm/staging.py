@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.session import run_folder
@@ -45,11 +45,11 @@ def small(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if rows <= limit else df
 
 
-def drop_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``ids``; a null id is never dropped.
+def drop_documents(docs: DataFrame, gone: DataFrame, key: Column) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in the only column of ``gone``; a null key is never dropped.
 
-    The ids are staged and counted: few enough are broadcast, so the texts stay
+    The keys are staged and counted: few enough are broadcast, so the texts stay
     where they are; more are joined by a shuffle.
     """
-    gone = staged(ids.select(F.col("doc_id").alias("gone_id")).distinct(), "dropped-ids")
-    return docs.join(small(gone, gone.count()), F.col("gone_id") == docs["doc_id"], "left_anti")
+    keys = staged(gone.toDF("gone_key").distinct(), "dropped-keys")
+    return docs.join(small(keys, keys.count()), F.col("gone_key") == key, "left_anti")

@@ -131,18 +131,15 @@ def repeated_windows(strings: list[bytes], docs: np.ndarray) -> list[np.ndarray]
         owners.append(string)
         places.append(shard.rows - begins[string - first])
     row, interval = bwt.merge(shards, LENGTH)
-    string, place = np.concatenate(owners), np.concatenate(places)
-    # ``row`` lists, shard by shard, where each shard's rows stand in the merged order
-    merged_string, merged_place = np.empty_like(string), np.empty_like(place)
-    merged_string[row], merged_place[row] = string, place
+    string, place = np.concatenate(owners)[row], np.concatenate(places)[row]
     sizes = np.array([len(s) for s in strings])
-    window = merged_place + LENGTH <= sizes[merged_string]
-    doc = np.where(window, docs[merged_string], np.iinfo(np.int64).max)
-    first = np.flatnonzero(np.diff(interval, prepend=-1))
-    least = np.minimum.reduceat(doc, first)[interval]
+    window = place + LENGTH <= sizes[string]
+    doc = np.where(window, docs[string], np.iinfo(np.int64).max)
+    first = np.diff(interval, prepend=-1) != 0
+    least = np.minimum.reduceat(doc, np.flatnonzero(first))[np.cumsum(first) - 1] if len(doc) else doc
     out = [np.zeros(max(0, n - LENGTH + 1), bool) for n in sizes.tolist()]
     hit = np.flatnonzero(window & (least < doc))
-    for s, p in zip(merged_string[hit].tolist(), merged_place[hit].tolist()):
+    for s, p in zip(string[hit].tolist(), place[hit].tolist()):
         out[s][p] = True
     return out
 
@@ -217,7 +214,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return pa.table(dict(zip(("doc_id", "start", "stop"), found)))
 
     sent = rows.mapInArrow(cut, "block long, " + ", ".join(f"{c} binary" for c in _COLUMNS))
-    return merged_runs(sent.groupBy("block").applyInArrow(resolve, _SPANS))
+    return merged_runs(sent.repartition(blocks, "block").groupBy("block").applyInArrow(resolve, _SPANS))
 
 
 def drop_repeated_strings(docs: DataFrame) -> DataFrame:

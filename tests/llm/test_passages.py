@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -71,10 +72,8 @@ def test_merged_transforms_equal_sorted_rotations(monkeypatch):
     texts = [bwt.joined(s) for s in shards]
     row, interval = bwt.merge([bwt.build(t) for t in texts], 6)
     rows = [bytes(np.roll(t, -int(p))[:6]) for t in texts for p in bwt.build(t).rows]
-    merged = [b""] * len(rows)
-    for place, prefix in zip(row.tolist(), rows):
-        merged[place] = prefix
-    assert merged == sorted(rows)
+    merged = [rows[r] for r in row.tolist()]
+    assert len(set(row.tolist())) == len(row) and merged == sorted(p for p in rows if rows.count(p) > 1)
     assert [a == b for a, b in zip(merged, merged[1:])] == (np.diff(interval) == 0).tolist()
 
 
@@ -142,7 +141,7 @@ def edits(item: bytes, text: bytes) -> int:
 def test_benchmark_matches_equal_alignment_of_everything(spark, monkeypatch):
     r = random.Random(9)
     words = ["alpha", "beta", "is", "the", "of", "gamma", "Ünder", "x", "answer", "which"] + [f"q{i}" for i in range(30)]
-    items = [" ".join(r.choices(words, k=n)) for n in (2, 3, 8, 15, 25, 40)] + [None, "", "abc", "the of  The OF"]
+    items = [" ".join(r.choices(words, k=n)) for n in (2, 3, 8, 15, 25, 40)] + [None, "", "abc", "x", "the of  The OF", "gamma beta", "q1 is alpha which is", "answer which is the of gamma x"]
     texts = [None, "", "the"]
     for _ in range(60):
         item = bytearray(r.choice(items[:6]).encode("ascii", "ignore"))
@@ -156,10 +155,21 @@ def test_benchmark_matches_equal_alignment_of_everything(spark, monkeypatch):
     for i, t in enumerate(texts):
         for k, x in enumerate(items):
             a, b = decontamination.normalised(x or ""), decontamination.normalised(t or "")
-            if len(a) >= decontamination.Q and (n := edits(a, b)) <= decontamination.budget(len(a)):
+            if a and (n := edits(a, b)) <= len(a) // 10:  # a tenth, whatever the length
                 want[i, k] = n
     assert len(want) > 30 and any(want.values())
     found = lambda: {(x["doc_id"], x["item_id"]): x["edits"] for x in decontamination.benchmark_matches(docs, benchmark).collect()}
     assert found() == want
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 200)
     assert found() == want
+
+
+def test_lines_of_dashes_take_fixed_memory():
+    item, text = b"-" * 1000, b"start " + b"-" * 20_000 + b" end"
+    index = decontamination.Index([7], [np.frombuffer(item, np.uint8)])
+    tracemalloc.start()
+    found = index.matches([b"other", text, b"-" * 900, b"-" * 899])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {k: v[0] for k, v in found.items()} == {(1, 0): 0, (2, 0): 100}
+    assert peak < 200 << 20
