@@ -21,8 +21,10 @@ PAGE_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt_record",
     "ignoreSurroundingSpaces": "false",
 }
-# A text element that holds more than characters: elements, comments or CDATA.
-_MARKUP_IN_TEXT = r"<text(?:\s[^>]*)?(?<!/)>[^<]*<(?!/text\s*>)"
+# A title or text that holds more than characters: elements, comments or CDATA.
+_MARKUP_INSIDE = r"<(title|text)(?:\s[^>]*)?(?<!/)>[^<]*<(?!/\1\s*>)"
+# Parts in which tags are only characters: comments and instructions, or CDATA.
+_UNPARSED = r"(?s)(<!--.*?-->|<\?.*?\?>)|(<!\[CDATA\[.*?\]\]>)"
 
 
 def _with_page(page_xml: DataFrame, xml_col: str) -> DataFrame:
@@ -34,11 +36,11 @@ def _with_page(page_xml: DataFrame, xml_col: str) -> DataFrame:
     x = F.col(xml_col)
     parsed = page_xml.withColumn("_page", F.explode(F.array(F.from_xml(x, PAGE_SCHEMA, PAGE_OPTIONS))))
     # The parser stops at the end of the first page, where the record must end too.
-    rest = F.regexp_replace(F.substring_index(x, "</page>", -1), r"(?s)<!--.*?-->", "")
-    more = x.contains("</page>") & rest.rlike(r"[^ \t\r\n]")
-    first = F.substring_index(x, "</page>", 1)
-    second = (F.length(first) + 7 < F.length(F.rtrim(x))) & (F.size(F.split(first, r"<page[\s>]")) == 2) & (
-        F.size(F.split(x, "</page>")) > 2)
+    tags = F.when(x.contains("<!") | x.contains("<?"), F.regexp_replace(x, _UNPARSED, "")).otherwise(x)
+    more = tags.contains("</page>") & F.substring_index(tags, "</page>", -1).rlike(r"[^ \t\r\n]")
+    first = F.substring_index(tags, "</page>", 1)
+    second = (F.length(first) + 7 < F.length(F.rtrim(tags))) & (F.size(F.split(first, r"<page[\s>]")) == 2) & (
+        F.size(F.split(tags, "</page>")) > 2)
     return parsed.withColumn("_bad", F.col("_page._corrupt_record").isNotNull() | F.coalesce(more | second, F.lit(False)))
 
 
@@ -47,11 +49,19 @@ def parse_pages(page_xml: DataFrame, xml_col: str = "xml", keep: tuple[str, ...]
     parsed = _with_page(page_xml.select(*keep, F.col(xml_col).alias("_xml")), "_xml").withColumnRenamed("_page", "_p")
     corrupt = F.col("_bad")
     text = F.array_join(F.flatten(F.transform("_p.revision", lambda r: F.coalesce(r["text"], F.array()))), "")
-    content = F.array_join(F.xpath("_xml", F.lit("/page/revision/text//text()")), "")
-    text = F.when(~corrupt & F.col("_xml").rlike(_MARKUP_IN_TEXT), content).otherwise(text)
+    marked = ~corrupt & F.col("_xml").rlike(_MARKUP_INSIDE)
+
+    # XPath gives only the first of adjoining characters and CDATA, so they are set apart.
+    apart = F.regexp_replace("_xml", _UNPARSED, "$1<?_?>$2<?_?>")
+
+    def content(path: str) -> Column:
+        return F.array_join(F.xpath(apart, F.lit(f"{path}//text()")), "")
+
+    title = F.when(marked, content("/page/title")).otherwise(F.col("_p.title"))
+    text = F.when(marked, content("/page/revision/text")).otherwise(text)
     return parsed.select(
         *keep,
-        F.when(~corrupt, F.coalesce(F.col("_p.title"), F.lit(""))).alias("title"),
+        F.when(~corrupt, F.coalesce(title, F.lit(""))).alias("title"),
         F.when(~corrupt, F.coalesce(text, F.lit(""))).alias("text"),
         corrupt.alias("corrupt"),
     )

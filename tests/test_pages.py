@@ -55,6 +55,24 @@ def test_text_content_and_record_end(spark):
     assert [r.xml for r in kept.collect()] == list(good) and [r.xml for r in aside.collect()] == bad
 
 
+def test_markup_in_titles_and_page_ends_that_are_only_characters(spark):
+    page = "<page><title>{}</title><revision><text>{}</text></revision></page>"
+    good = [
+        (page.format("a<b>c</b>d", "x"), "acd", "x"),
+        (page.format("a<!-- b -->c &amp; <![CDATA[<d>]]>", "x &lt;"), "ac & <d>", "x <"),
+        (page.format("T", "x<!-- </page> -->y"), "T", "xy"),
+        (page.format("T", "x<![CDATA[</page><page>]]>y"), "T", "x</page><page>y"),
+        (page.format("T", "x<![CDATA[<!-- ]]>y<?note </page>?>"), "T", "x<!-- y"),
+        (page.format("T", "x") + "<!-- </page> more -->\n", "T", "x"),
+    ]
+    bad = [page.format("T", "x<!-- </page> -->") + "more", page.format("T", "x<!-- </page>"), page.format("a<b>c", "x"),
+           page.format("T", "<![CDATA[</page>]]>") * 2]
+    got = ops.parse_pages(xml_df(spark, [x for x, *_ in good] + bad)).collect()
+    assert [(r.title, r.text, r.corrupt) for r in got] == [(t, x, False) for _, t, x in good] + [(None, None, True)] * len(bad)
+    kept, aside = ops.split_bad_records(xml_df(spark, [x for x, *_ in good] + bad))
+    assert [r.xml for r in kept.collect()] == [x for x, *_ in good] and [r.xml for r in aside.collect()] == bad
+
+
 def test_records_are_parsed_once(spark):
     pages = spark.read.parquet(f"{data_dir('sf0.001')}/page_lines.parquet")
     articles = ops.filter_articles(ops.parse_pages(pages))
