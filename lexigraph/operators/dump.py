@@ -76,12 +76,15 @@ def boundary_pieces(text: str, tags: list[tuple[int, bool]]) -> list[tuple[str,
     if not tags:
         return [(text, False)]
     first_end = tags[0][0] + (len(OPEN) if tags[0][1] else len(CLOSE))
-    last_pos, last_open = tags[-1]
-    if last_open:
-        tail = text[last_pos:]
-    else:
-        tail = text[max(last_pos + len(CLOSE), len(text) - _EDGE) :]
-    return [(text[:first_end], True), (tail, False)]
+    return [(text[:first_end], True), (open_end(text, tags), False)]
+
+
+def open_end(text: str, tags: list[tuple[int, bool]]) -> str:
+    """What text still to come may complete: an open page, or part of a tag."""
+    if not tags:
+        return text if text.startswith(OPEN) else text[-_EDGE:]
+    position, is_open = tags[-1]
+    return text[position:] if is_open else text[max(position + len(CLOSE), len(text) - _EDGE) :]
 
 
 class _Segment:
@@ -136,13 +139,23 @@ def _scan_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([segment.end()], columns=cols)
 
 
+def _joined(pieces: pd.DataFrame) -> str:
+    return "".join(pieces.sort_values(["part", "ord"])["text"])
+
+
 def _stitch(pdf: pd.DataFrame) -> pd.DataFrame:
     """Records of one run of pieces."""
-    joined = "".join(pdf.sort_values(["part", "ord"])["text"])
+    joined = _joined(pdf)
     out = records_in(joined, tags_of(joined))
     return pd.DataFrame({"path": [pdf["path"].iloc[0]] * len(out), "xml": out}, columns=["path", "xml"], dtype=object)
 
 
+def _stitch_end(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The open end of a file's last run of pieces."""
+    joined = _joined(pdf)
+    return pd.DataFrame({"path": [pdf["path"].iloc[0]], "line": [open_end(joined, tags_of(joined))]})
+
+
 def scan_dump_chunks(dump_lines: DataFrame, n_chunks: int | None = None) -> DataFrame:
     """Range-partition trimmed lines into ordered chunks and scan each.
 
@@ -159,6 +172,13 @@ def scan_dump_chunks(dump_lines: DataFrame, n_chunks: int | None = None) -> Data
     return ordered.mapInPandas(_scan_chunks, SCAN_SCHEMA)
 
 
+def _piece_runs(scanned: DataFrame) -> DataFrame:
+    """Every piece without its text, with the number of walls before it in its file as ``run``."""
+    before = Window.partitionBy("path").orderBy("part", "ord").rowsBetween(Window.unboundedPreceding, -1)
+    walls = F.coalesce(F.sum(F.col("wall").cast("int")).over(before), F.lit(0))
+    return scanned.where(F.col("kind") == "piece").select("path", "part", "ord", walls.alias("run"))
+
+
 def stitch_records(scanned: DataFrame) -> DataFrame:
     """All records: those found inside chunks plus those across chunk edges.
 
@@ -169,19 +189,23 @@ def stitch_records(scanned: DataFrame) -> DataFrame:
     """
     inside = scanned.where(F.col("kind") == "record").select("path", F.col("text").alias("xml"))
     pieces = scanned.where(F.col("kind") == "piece")
-    before = Window.partitionBy("path").orderBy("part", "ord").rowsBetween(Window.unboundedPreceding, -1)
-    runs = pieces.select(
-        "path", "part", "ord", F.coalesce(F.sum(F.col("wall").cast("int")).over(before), F.lit(0)).alias("run")
-    )
     across = (
         pieces.select("path", "part", "ord", "text")
-        .join(runs, ["path", "part", "ord"])
+        .join(_piece_runs(scanned), ["path", "part", "ord"])
         .groupBy("path", "run")
         .applyInPandas(_stitch, "path string, xml string")
     )
     return inside.unionByName(across)
 
 
+def open_ends(scanned: DataFrame) -> DataFrame:
+    """``path``, ``line``: per file of a saved scan, the text that its next lines may complete."""
+    runs = _piece_runs(scanned).withColumn("_last", F.max("run").over(Window.partitionBy("path")))
+    last = runs.where(F.col("run") == F.col("_last")).select("path", "part", "ord")
+    pieces = scanned.where(F.col("kind") == "piece").select("path", "part", "ord", "text")
+    return pieces.join(last, ["path", "part", "ord"]).groupBy("path").applyInPandas(_stitch_end, "path string, line string")
+
+
 def dump_page_records(dump_lines: DataFrame, n_chunks: int | None = None) -> DataFrame:
     """``path``, ``xml`` of every complete page record; the chunk scan is saved in the session's shared folder."""
     spark = dump_lines.sparkSession

@@ -21,11 +21,11 @@ def streaming_article_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_dump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Page records emitted by a stateful stream over the dump lines."""
+    """Page records cut from a stream of dump lines, each once its end has arrived."""
     run = run_folder(spark, "stream-dump")
     src = S.table_stream(spark, tables_dir, "dump_lines", S.DUMP_LINES_SCHEMA)
     S.stream_dump_records(src, f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+    return S.dump_records(spark, f"{run}/out")
 
 
 def streaming_pattern_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

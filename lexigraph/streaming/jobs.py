@@ -5,9 +5,9 @@ restarts where it left off and each input row counts once:
 
 * ``stream_articles`` appends the real articles of arriving page records to a
   Parquet file sink (exactly-once through the sink's commit log).
-* ``stream_dump_records`` cuts arriving dump lines into page records with
-  ``applyInPandasWithState``: per file, the state is the text from the
-  still-open ``<page>`` (or the last few characters, for tags split across
+* ``stream_dump_records`` cuts each micro-batch of dump lines into page records
+  in parallel and hands every file's open end on to the next batch (the text from
+  a still-open ``<page>``, or the last few characters, for tags split across
   batches), so a page may span any number of micro-batches.
 * ``stream_pattern_counts`` and ``stream_word_frequencies`` keep running
   aggregates in the state store.  Each micro-batch writes only the keys it
@@ -20,28 +20,21 @@ restarts where it left off and each input row counts once:
 from __future__ import annotations
 
 import re
-import sys
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexigraph.functions.text import java_trim, word_array
-from lexigraph.operators.dump import CLOSE, OPEN, records_in, tags_of
+from lexigraph.functions.text import word_array
+from lexigraph.operators.dump import open_ends, scan_dump_chunks, stitch_records
 from lexigraph.operators.pages import filter_articles, parse_pages
 from lexigraph.operators.patterns import _count_columns
-from lexigraph.session import list_children, path_exists
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from lexigraph.session import list_children, path_exists, run_folder
 
 PAGE_LINES_SCHEMA = "path string, xml string"
 DUMP_LINES_SCHEMA = "path string, line_no bigint, line string"
 TEXT_LINES_SCHEMA = "path string, line_no bigint, line string"
-_EDGE = len(CLOSE) - 1
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str, pattern: str | None = None,
@@ -86,63 +79,63 @@ def stream_articles(pages: DataFrame, out_dir: str, checkpoint: str, available_n
 # ---- dump ingest -----------------------------------------------------------------
 
 
-def _carry(text: str, tags: list[tuple[int, bool]]) -> str:
-    """What must survive to the next batch: an open page, or a possible split tag."""
-    if tags:
-        pos, is_open = tags[-1]
-        if is_open:
-            return text[pos:]
-        return text[max(pos + len(CLOSE), len(text) - _EDGE) :]
-    if text.startswith(OPEN):
-        return text
-    return text[-_EDGE:]
-
+#: Sorts a file's open end before its next lines.
+_BEFORE_ALL_LINES = -(2**63)
 
-def _ingest(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    path = key[0]
-    carry = state.get[0] if state.exists else ""
-    parts = [pdf[["line_no", "t"]] for pdf in batches]
-    lines = pd.concat(parts).sort_values("line_no") if parts else None
-    text = carry + ("".join(lines["t"].fillna("")) if lines is not None else "")
-    tags = tags_of(text)
-    recs = records_in(text, tags)
-    state.update((_carry(text, tags),))
-    yield pd.DataFrame({"path": [path] * len(recs), "xml": recs}, columns=["path", "xml"], dtype=object)
 
-
-def stream_dump_records(dump_lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Append page records cut from a stream of dump lines to ``out_dir``.
+def stream_dump_records(dump_lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                        n_chunks: int | None = None):
+    """Append page records cut from a stream of dump lines to ``out_dir``; ``dump_records`` reads them.
 
     Lines of one file must arrive in ``line_no`` order across micro-batches;
-    within a batch they are sorted.  A page still open at the end of its file
-    yields nothing.
+    within a batch they are sorted.  A batch is cut in chunks like a whole dump,
+    so a large file takes many tasks.  With its records each batch saves, in the
+    same write, the open end of every file so far: a few characters, or all of a
+    page that is still open.  The next batch puts it before the file's new lines.
+    A page still open at the end of its file yields nothing.
     """
-    trimmed = dump_lines.select("path", "line_no", java_trim("line").alias("t"))
-    records = trimmed.groupBy("path").applyInPandasWithState(
-        _ingest,
-        outputStructType="path string, xml string",
-        stateStructType="carry string",
-        outputMode="append",
-        timeoutConf="NoTimeout",
-    )
-    return _run(
-        records.writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append"),
-        available_now,
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = _completed(spark, out_dir, "b")
+        if any(b == batch_id for b, _ in done):
+            return  # saved before a stop, and now handed out again
+        lines = batch.select("path", "line_no", "line")
+        if done:
+            ends = spark.read.parquet(done[-1][1]).where("kind = 'open'")
+            lines = lines.unionByName(
+                ends.select("path", F.lit(_BEFORE_ALL_LINES).alias("line_no"), F.col("xml").alias("line")))
+        scan = run_folder(spark, "dump-scan")
+        scan_dump_chunks(lines, n_chunks).write.mode("errorifexists").parquet(scan)
+        scanned = spark.read.parquet(scan)
+        records = stitch_records(scanned).withColumn("kind", F.lit("record"))
+        ends = open_ends(scanned).select("path", F.col("line").alias("xml"), F.lit("open").alias("kind"))
+        records.unionByName(ends).write.mode("errorifexists").parquet(_batch_folder(out_dir, batch_id))
+
+    return _run(dump_lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
+
+
+def dump_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``path``, ``xml`` of all page records that a stream of dump lines has completed."""
+    folders = [p for _, p in _completed(spark, out_dir, "b")]
+    if not folders:
+        return spark.createDataFrame([], "path string, xml string")
+    return spark.read.parquet(*folders).where("kind = 'record'").select("path", "xml")
 
 
 # ---- running aggregates ------------------------------------------------------------
 
 
+def _batch_folder(out_dir: str, batch_id: int) -> str:
+    return f"{out_dir}/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+
+
 def _delta_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
             .write.mode("errorifexists")
-            .parquet(f"{out_dir}/b{batch_id:010d}-{uuid.uuid4().hex[:8]}")
+            .parquet(_batch_folder(out_dir, batch_id))
         )
 
     return write

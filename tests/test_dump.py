@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import brute
 import pytest
 from conftest import assert_matches_sql, bag, data_dir, duck
 
@@ -94,18 +95,17 @@ def test_dump_jobs_match_duckdb_sql(spark, duck_small):
     )
 
 
-def test_dump_to_ranked_search_shape(spark):
-    hits = dump_jobs.dump_to_ranked_search(spark, data_dir("sf0.01")).collect()
-    assert hits
-    by_query = {}
-    for r in hits:
-        by_query.setdefault(r.query_id, []).append(r)
-    for rows in by_query.values():
-        rows.sort(key=lambda r: r.position)
-        assert [r.position for r in rows] == list(range(1, len(rows) + 1))
-        assert len(rows) <= 10
-        scores = [round(r.score, 9) for r in rows]
-        assert scores == sorted(scores, reverse=True)
+def test_dump_to_ranked_search(spark):
+    folder = data_dir("sf0.01")
+    hits = dump_jobs.dump_to_ranked_search(spark, folder).collect()
+    articles = brute.articles(duck(folder).execute(ops.DUMP_TO_PAGE_RECORDS_SQL).fetchall())
+    queries = spark.read.parquet(f"{folder}/search_queries.parquet").collect()
+    valid = [(r.query_id, t, w) for r in queries for ok, t, w in [brute.validate(r.query, r.weights)] if ok]
+    ranks = brute.normalize(list(brute.pagerank(brute.graph(articles), 21).items()))
+    want = brute.top10(brute.cosines(articles, valid), ranks)
+    assert hits and sorted((r.query_id, r.position, r.title) for r in hits) == sorted((q, p, t) for q, p, t, _ in want)
+    scores = {(q, p): s for q, p, _, s in want}
+    assert all(abs(r.score - scores[r.query_id, r.position]) < 1e-9 for r in hits)
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])

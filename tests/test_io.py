@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 
+from lexigraph.plans import graph_jobs
 from lexigraph.sources import readers, writers
 
 TITLES = ["Washington, D.C.", "Mercury (planet)", "(Untitled)", "Empty", "Alone"]
@@ -103,3 +104,22 @@ def test_dump_file_reader(spark, tmp_path):
         "<page><title>A</title><revision><text>onetwo</text></revision></page>",
         "<page><title>B</title><revision><text>onetwo</text></revision></page>",
     ]
+
+
+def test_link_and_rank_jobs_save_what_they_return(spark, tmp_path):
+    articles = spark.createDataFrame(
+        [("A", "[[B]] [[B]] [[C]]"), ("B", "[[A]]"), ("C", "none"), ("D", "[[A]] [[C]]")], "title string, text string")
+    graph = graph_jobs.run_link_graph(spark, articles, f"{tmp_path}/links")
+    degrees = {"A": 3, "B": 1, "C": 0, "D": 2}
+    saved = readers.read_adjacency(spark, f"{tmp_path}/links/adjacency").collect()
+    assert {r.title: sorted(r.links) for r in saved} == {r.title: sorted(r.links) for r in graph.collect()}
+    assert {r.title: len(r.links) for r in saved} == degrees
+    counts = sorted(r.value for r in spark.read.text(f"{tmp_path}/links/link_counts").collect())
+    assert counts == [f"({t},{n})" for t, n in degrees.items()]
+
+    persons = spark.createDataFrame([("C",), ("Z",)], "title string")
+    ranks = {r.title: r["rank"] for r in graph_jobs.run_pagerank_job(spark, graph, persons, f"{tmp_path}/ranks").collect()}
+    saved = [tuple(r) for r in readers.read_ranks(spark, f"{tmp_path}/ranks/pageranks").collect()]
+    assert dict(saved) == ranks and len(saved) == len(ranks)
+    lines = [r.value for r in spark.read.text(f"{tmp_path}/ranks/personranks").collect()]
+    assert [(t, float(x)) for t, x in (line.split("\t") for line in lines)] == [("C", ranks["C"])]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators import dump as dump_ops
 from lexigraph.operators import patterns, text
-from lexigraph.plans import page_jobs
+from lexigraph.plans import dump_jobs, page_jobs, pattern_jobs, stream_jobs, text_jobs
 from lexigraph.streaming import jobs as S
 
 
@@ -41,7 +41,8 @@ def test_article_stream_with_restart(spark, tmp_path):
     assert bag(spark.read.parquet(out).collect()) == bag(want.collect())
 
 
-def test_dump_stream_keeps_open_pages_across_batches(spark, tmp_path):
+@pytest.mark.parametrize("chunks", [None, 7])
+def test_dump_stream_keeps_open_pages_across_batches(spark, tmp_path, chunks):
     lines = spark.read.parquet(f"{data_dir('sf0.01')}/dump_lines.parquet")
     # Lines arrive in line_no order: part i holds one band of line numbers.
     top = lines.agg(F.max("line_no")).first()[0] + 1
@@ -49,9 +50,44 @@ def test_dump_stream_keeps_open_pages_across_batches(spark, tmp_path):
     inbox, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     for band in range(5):
         banded.where(F.col("_band") == band).drop("_band").coalesce(1).write.mode("append").parquet(inbox)
-        S.stream_dump_records(S.read_stream(spark, inbox, S.DUMP_LINES_SCHEMA), out, ck)
+        S.stream_dump_records(S.read_stream(spark, inbox, S.DUMP_LINES_SCHEMA), out, ck, n_chunks=chunks)
     want = dump_ops.dump_page_records(lines)
-    assert bag(spark.read.parquet(out).collect()) == bag(want.collect())
+    assert bag(S.dump_records(spark, out).collect()) == bag(want.collect())
+
+
+def test_dump_stream_joins_tags_and_skips_saved_batches(spark, tmp_path):
+    inbox, out = str(tmp_path / "in"), str(tmp_path / "out")
+    assert S.dump_records(spark, out).collect() == []
+    batches = [["x<pa"], ["ge>a</pa", "ge> <page>b", "c"], ["d"], ["</page><page>e</page", ">f</page>"], ["<page>lost", "<page>g</page>"]]
+    n = 0
+    for i, texts in enumerate(batches):
+        rows = [(p, n + k, t) for k, t in enumerate(texts) for p in ("one", "two") if p == "one" or i != 2]
+        n += len(texts)
+        spark.createDataFrame(rows, S.DUMP_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        S.stream_dump_records(S.read_stream(spark, inbox, S.DUMP_LINES_SCHEMA), out, str(tmp_path / "ck"), n_chunks=3)
+    texts = {"one": ["a", "bcd", "e", "g"], "two": ["a", "bc", "e", "g"]}
+    want = bag((p, f"<page>{t}</page>") for p, found in texts.items() for t in found)
+    assert bag(S.dump_records(spark, out).collect()) == want
+    # A lost checkpoint hands the first batch out again; what is saved under its number stays as it is.
+    S.stream_dump_records(S.read_stream(spark, inbox, S.DUMP_LINES_SCHEMA), out, str(tmp_path / "new"))
+    assert bag(S.dump_records(spark, out).collect()) == want
+
+
+def test_a_large_file_is_cut_in_several_tasks(spark):
+    rows = [("big", i, f"<page>{i}</page>" * 20) for i in range(400)]
+    lines = spark.createDataFrame(rows, S.DUMP_LINES_SCHEMA)
+    assert dump_ops.scan_dump_chunks(lines, 6).select("part").distinct().count() == 6
+
+
+@pytest.mark.parametrize("name,batch", [
+    ("streaming_article_filter", page_jobs.filter_articles),
+    ("streaming_dump_ingest", dump_jobs.dump_to_page_records),
+    ("streaming_pattern_counts", pattern_jobs.pattern_count_job),
+    ("streaming_word_frequencies", text_jobs.word_frequencies),
+])
+def test_stream_jobs_equal_batch_jobs(spark, name, batch):
+    folder = data_dir("odd")
+    assert bag(getattr(stream_jobs, name)(spark, folder).collect()) == bag(batch(spark, folder).collect())
 
 
 @pytest.mark.parametrize("kind", ["patterns", "words"])

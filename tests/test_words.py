@@ -91,3 +91,19 @@ def test_approx_unique_words_within_five_percent(spark, duck_small):
     exact = duck_small.execute(ops.COUNT_UNIQUE_WORDS_SQL).fetchone()[0]
     est = text_jobs.approx_unique_words(spark, data_dir("sf0.01")).first().n_unique_approx
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_frequent_words_keep_their_error_bounds(spark):
+    folder = data_dir("sf0.01")
+    exact = {r.word: r.n for r in text_jobs.word_frequencies(spark, folder).collect()}
+    total = sum(exact.values())
+    found = {r.word: r.n_approx for r in text_jobs.approx_frequent_words(spark, folder).collect()}
+    assert {w for w, n in exact.items() if n >= 0.001 * total} <= set(found)
+    assert all(exact[w] <= n <= exact[w] + 0.0005 * total for w, n in found.items())
+
+
+def test_word_count_job_saves_all_counts(spark, tmp_path):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/text_lines.parquet")
+    text_jobs.run_word_count(spark, lines, str(tmp_path))
+    saved = sorted(r.value for r in spark.read.text(f"{tmp_path}/word_counts").collect())
+    assert saved == sorted(f"({r.word},{r.n})" for r in ops.word_frequencies(lines).collect())
