@@ -182,3 +182,41 @@ def adjacency_lists(titles: DataFrame, edges: DataFrame) -> DataFrame:
     joined = titles.select("title").distinct().join(lists, "title", "left")
     links = F.coalesce(F.col("links"), F.array().cast("array<string>"))
     return joined.select("title", links.alias("links"), F.size(links).cast("bigint").alias("out_degree"))
+
+
+def link_triangles(graph: DataFrame, folder: str) -> DataFrame:
+    """How closely the neighbours of each title are linked: ``n_neighbours``, ``n_triangles``, ``closeness``.
+
+    Titles are neighbours if one links to the other; a triangle is three titles that
+    all are.  Every link is kept at its end with fewer neighbours, so even a page
+    that all others link to has a short list, at most the root of twice the number
+    of links, and a triangle is found once, as what the lists of a link's two ends
+    share.  Intermediate tables are saved under ``folder``.
+    """
+    spark = graph.sparkSession
+    known = graph.select(F.col("title").alias("target"))
+    links = link_occurrences(graph).where("title != target").join(known, "target", "left_semi")
+    links.select(F.least("title", "target").alias("a"), F.greatest("title", "target").alias("b")).distinct().write.mode(
+        "errorifexists").parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    sizes = links.select(F.explode(F.array("a", "b")).alias("title")).groupBy("title").agg(F.count("*").alias("n"))
+
+    sized = links.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
+    a, b = F.struct(F.col("n_a").alias("n"), F.col("a").alias("title")), F.struct(F.col("n_b").alias("n"), F.col("b").alias("title"))
+    kept = sized.select(F.least(a, b)["title"].alias("low"), F.greatest(a, b)["title"].alias("high"))
+    kept.groupBy("low").agg(F.collect_list("high").alias("highs")).write.mode("errorifexists").parquet(f"{folder}/lists")
+    lists = spark.read.parquet(f"{folder}/lists")
+    ends = lists.select("low", "highs", F.explode("highs").alias("high"))
+    shared = ends.join(lists.toDF("high", "others"), "high").select(
+        "low", "high", F.array_intersect("highs", "others").alias("third")).where(F.size("third") > 0)
+    size = F.size("third").cast("bigint")
+    corners = F.concat(
+        F.array(F.struct(F.col("low").alias("title"), size.alias("n")), F.struct(F.col("high").alias("title"), size.alias("n"))),
+        F.transform("third", lambda t: F.struct(t.alias("title"), F.lit(1).cast("bigint").alias("n"))))
+    triangles = shared.select(F.inline(corners)).groupBy("title").agg(F.sum("n").alias("n_triangles"))
+
+    counts = graph.select("title").join(sizes, "title", "left").join(triangles, "title", "left").select(
+        "title", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_neighbours"),
+        F.coalesce("n_triangles", F.lit(0)).cast("bigint").alias("n_triangles"))
+    pairs = F.col("n_neighbours") * (F.col("n_neighbours") - 1) / 2
+    return counts.withColumn("closeness", F.when(F.col("n_neighbours") < 2, 0.0).otherwise(F.col("n_triangles") / pairs))

@@ -102,6 +102,29 @@ def date_mentions_by_month(lines: DataFrame, line_col: str = "line") -> DataFram
     )
 
 
+def days_mentioned(articles: DataFrame) -> DataFrame:
+    """The days that articles mention: ``day``, ``title``, ``n_mentions``.
+
+    A mention is a date with a year in the text; days that the Gregorian calendar
+    does not have are left out, and so is the year 0.  Dates are counted within each
+    record before anything moves, and identical records count once.
+    """
+    dates = F.filter(all_matches("text", P.DATE), lambda d: d.rlike(r"[0-9]\z"))
+    found = articles.withColumn("row", F.monotonically_increasing_id()).select(
+        "row", "title", F.sha2("text", 256).alias("digest"), F.explode(dates).alias("date"))
+    # Three letters tell the months apart.
+    month = (F.position(F.left("date", F.lit(3)), F.lit("JanFebMarAprMayJunJulAugSepOctNovDec")) + 2) / 3
+    day = F.regexp_extract("date", r" ([0-9]{1,2})[^0-9] [0-9]{4}\z", 1).cast("int")
+    first = F.make_date(F.right("date", F.lit(4)).cast("int"), month.cast("int"), F.lit(1))
+    days = found.select("row", "title", "digest", first.alias("first"), day.alias("n")).where(
+        (F.year("first") > 0) & F.col("n").between(1, F.dayofmonth(F.last_day("first"))))
+    return (
+        days.groupBy("row", "title", "digest", F.date_add("first", F.col("n") - 1).alias("day")).agg(F.count("*").alias("n"))
+        .groupBy("title", "digest", "day").agg(F.max("n").alias("n"))
+        .groupBy("day", "title").agg(F.sum("n").alias("n_mentions"))
+    )
+
+
 _DUCK_DATE = (
     "(Jan|Feb|Mar|Apr|May|June|July|Aug|Sept|Oct|Nov|Dec)([a-z]+)? ([0-9]{1,2}[^0-9])( [0-9]{4})?"
 )

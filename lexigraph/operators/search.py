@@ -179,3 +179,33 @@ def query_coverage(articles: DataFrame, valid: DataFrame) -> DataFrame:
         F.coalesce("n_any", F.lit(0)).cast("bigint").alias("n_any"),
         F.coalesce("n_all", F.lit(0)).cast("bigint").alias("n_all"),
     )
+
+
+def phrase_hits(articles: DataFrame, queries: DataFrame) -> DataFrame:
+    """Places where all words of a query follow each other: ``query_id``, ``title``, ``n_hits``.
+
+    Case does not matter and everything but words only separates.  A text's word
+    meets a query's word only if the next words agree as well, so frequent words
+    alone move nothing.  Identical records count once, hits may overlap, and
+    queries without words have no row.
+    """
+    terms = queries.select("query_id", all_matches(ascii_lower("query"), P.SEARCH_WORD).alias("terms")).where(F.size("terms") > 0)
+    pairs = F.arrays_zip(F.col("terms").alias("word"), F.slice("terms", 2, F.size("terms")).alias("next"))
+    # The last word of several is already compared as the one before it is met.
+    needed = F.greatest(F.size("terms") - 1, F.lit(1))
+    steps = terms.select("query_id", needed.alias("needed"), F.posexplode(F.slice(pairs, F.lit(1), needed)).alias("step", "q")).select(
+        "query_id", "needed", "step", F.col("q.word").alias("word"), F.col("q.next").alias("then"))
+
+    words = _records(articles).select(
+        F.monotonically_increasing_id().alias("row"), "title", "digest", all_matches(ascii_lower("text"), P.SEARCH_WORD).alias("words"))
+    pairs = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next"))
+    places = words.select("row", "title", "digest", F.posexplode(pairs).alias("place", "t")).select(
+        "row", "title", "digest", "place", F.col("t.word").alias("word"), F.col("t.next").alias("next"))
+    met = places.join(steps, "word").where(F.col("then").isNull() | (F.col("next") == F.col("then")))
+    whole = met.groupBy("row", "title", "digest", "query_id", "needed", (F.col("place") - F.col("step")).alias("start")).agg(
+        F.count("*").alias("n")).where("n = needed")
+    return (
+        whole.groupBy("row", "title", "digest", "query_id").agg(F.count("*").alias("n"))
+        .groupBy("title", "digest", "query_id").agg(F.max("n").alias("n"))
+        .groupBy("query_id", "title").agg(F.sum("n").alias("n_hits"))
+    )

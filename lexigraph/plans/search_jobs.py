@@ -96,3 +96,8 @@ def flagship_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     articles = spark.read.parquet(f"{out}/articles")
     ranks = ranking.pagerank(spark, link_graph(articles), state_dir=f"{out}/rank_state")
     return run_search(articles, load_table(spark, tables_dir, "search_queries"), ranks, out)
+
+
+def phrase_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The articles that hold the words of a query next to each other and in order, with their hits."""
+    return ops.phrase_hits(articles_of(spark, tables_dir), load_table(spark, tables_dir, "search_queries"))
