@@ -18,7 +18,9 @@ from lexigraph.llm.staging import small, staged
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Bits of the filter for each row: one unique row in so many is looked at again.
-BITS_PER_ROW = 64
+BITS_PER_ROW = 16
+#: A group of more than one in so many rows is large; there are fewer than this many such groups.
+LARGE_GROUPS = 1000
 #: Bytes of bitmap in one filter block, as Spark's bitmap functions make them.
 BLOCK_BYTES = 4096
 
@@ -62,7 +64,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     best = again.groupBy(F.col("text_sha256").alias("digest")).agg(
         F.count("*").alias("group_size"),
         F.min(F.struct(-F.col("size"), F.col("doc_id").isNull(), "doc_id", "row")).alias("best"))
-    grouped = again.join(best, F.col("text_sha256") == F.col("digest")).select(
+    best, equal = staged(best, "kept-rows"), F.col("text_sha256") == F.col("digest")
+    is_large = F.col("group_size") > again.count() / LARGE_GROUPS
+    # Large groups are sent to their rows, so no task gets all rows of one.
+    large = F.broadcast(best.where(is_large))
+    found = again.join(large, equal).unionByName(again.join(large, equal, "left_anti").join(best.where(~is_large), equal))
+    grouped = found.select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
     single = marked.where("NOT maybe").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
