@@ -147,3 +147,24 @@ def test_native_operators_run_no_python(spark, tmp_path):
     for df in (exact_dedup.exact_duplicates(docs), line_dedup.drop_boilerplate(docs), line_dedup.boilerplate_lines(docs)):
         plan = df._jdf.queryExecution().toString()
         assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
+
+
+def test_boilerplate_equals_a_count_over_all_pages(spark):
+    r = random.Random(4)
+    common, rows = [f"menu {i}" for i in range(12)], []
+    for i in range(240):
+        lines = [r.choice(common[:r.randint(1, 12)]) + r.choice(["", " "]) for _ in range(r.randint(0, 4))]
+        rows.append((i, "\n".join([*lines, "", f"text {r.randint(0, 150)}"]), r.choice(["a", "a", "b", "c", None])))
+    rows += [(300 + i, rows[0][1], "a") for i in range(90)] + [(400, None, "a"), (401, "", "b"), (402, "menu 0\n" * 5000, "c")]
+    pages, holds = {}, {}
+    for _, text, host in rows:
+        pages.setdefault(host, set()).add(None if text is None else tuple(dict.fromkeys(x.strip(" ") for x in text.split("\n") if x.strip(" "))))
+    for host, different in pages.items():
+        for page in different:
+            for line in page or ():
+                holds[host, line] = holds.get((host, line), 0) + 1
+    drop = {k for k, n in holds.items() if n >= 3 and n > 0.1 * len(pages[k[0]])}
+    want = {i: text and "\n".join(x for x in text.split("\n") if (host, x.strip(" ")) not in drop) for i, text, host in rows}
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(drop) > 10 and len(got) == len(rows)
+    assert {x["doc"]["doc_id"]: x["clean_text"] for x in got} == want

@@ -173,3 +173,46 @@ def test_lines_of_dashes_take_fixed_memory():
     tracemalloc.stop()
     assert {k: v[0] for k, v in found.items()} == {(1, 0): 0, (2, 0): 100}
     assert peak < 200 << 20
+
+
+def plain_chunks(raw: bytes) -> list[tuple[int, int]]:
+    """Chunks cut byte by byte."""
+    rolling, start, found = 0, 0, []
+    for i, byte in enumerate(raw, 1):
+        rolling = (2 * rolling + int(chunk_dedup.GEAR[byte])) % 2 ** 32
+        if i - start > chunk_dedup.MOST:
+            end = start + chunk_dedup.MOST
+            while 128 <= raw[end] < 192:
+                end -= 1
+            found.append((start, end))
+            start = end
+        if rolling < 2 ** (32 - chunk_dedup.BITS) or i == len(raw):
+            end = i
+            while end < len(raw) and 128 <= raw[end] < 192:
+                end += 1
+            if end - start >= chunk_dedup.LEAST or end == len(raw) > start:
+                found.append((start, end))
+                start = end
+    return found
+
+
+def test_repeated_chunks_equal_a_search_byte_by_byte(spark):
+    r = random.Random(8)
+    fresh = lambda n: " ".join("".join(r.choices("abcdeéfgh漢", k=r.randint(2, 9))) for _ in range(n))
+    shared = [fresh(60) for _ in range(5)] + ["é" * 900, "-" * 1500]
+    texts = {i: " ".join(r.choice(shared) if r.random() < 0.4 else fresh(r.randint(1, 50)) for _ in range(6)) for i in range(40)}
+    seen, want = set(), {}
+    for doc, text in texts.items():
+        raw, gone = text.encode(), []
+        for start, end in plain_chunks(raw):
+            if end - start >= chunk_dedup.LEAST and raw[start:end] in seen:
+                if gone and gone[-1][1] == start:
+                    start = gone.pop()[0]
+                gone.append((start, end))
+            elif end - start >= chunk_dedup.LEAST:
+                seen.add(raw[start:end])
+        if gone:
+            want[doc] = gone
+    found = chunk_dedup.repeated_chunks(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert len(want) > 20
+    assert {x["doc_id"]: [tuple(s) for s in x["spans"]] for x in found} == want
