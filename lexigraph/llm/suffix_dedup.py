@@ -14,7 +14,8 @@ with a smaller ``doc_id``.  Every such string (a window) is dealt with exactly o
 
 Tasks hold one portion of the texts or one block.  Equal stretches are merged
 before they travel too, so a passage that most documents share is sent once for
-each portion.
+each portion.  Both portions and blocks grow in number with the texts, so what
+several portions have for a block is collected and travels as one parcel.
 """
 
 from __future__ import annotations
@@ -34,20 +35,37 @@ from lexigraph.llm.spans import merged_runs, remove_spans
 LENGTH, ANCHOR = 50, 12
 #: Bytes of text handled at once, bytes of stretches in a block on average, and symbols in a shard.
 PORTION, BLOCK, SHARD = 1 << 22, 12 << 20, 1 << 20
+#: Bytes of stretches that a task collects before it sends them, and bytes of parcels that leave it at once.
+COLLECTED, _SENT = 48 << 20, 4 << 20
 #: Bytes of stretches sent for each byte of text, about.
 _SPREAD = 3.5
 _BREAK = b"\xff"  # never part of UTF-8
-_COLUMNS = ("docs", "starts", "sizes", "anchors", "text", "gone_docs", "gone_starts", "gone_sizes")
 _KINDS = dict(docs=np.int64, starts=np.int64, sizes=np.uint8, anchors=np.uint8, gone_docs=np.int64, gone_starts=np.int64, gone_sizes=np.uint8)
+_COLUMNS = (*_KINDS, "text")
+_CODEC = pa.Codec("zstd")
 _SPANS = "doc_id long, start long, stop long"
 
 
-def _pack(raw: bytes) -> bytes:
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes) -> bytes:
-    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+def pack(parts: list[dict[str, bytes]]) -> bytes:
+    """What some portions have for one block as one compressed parcel; ids and places are stored as differences."""
+    columns = [b"".join([part[c] for part in parts]) for c in _COLUMNS]
+    columns = [np.diff(np.frombuffer(raw, np.int64), prepend=0).tobytes() if _KINDS.get(c) is np.int64 else raw
+               for c, raw in zip(_COLUMNS, columns)]
+    raw = b"".join([np.array(list(map(len, columns)), np.int64).tobytes(), *columns])
+    return len(raw).to_bytes(8, "little") + _CODEC.compress(raw, asbytes=True)
+
+
+def unpack(parcel: bytes) -> dict[str, np.ndarray | bytes]:
+    """The columns of a parcel."""
+    raw = _CODEC.decompress(parcel[8:], int.from_bytes(parcel[:8], "little"), asbytes=True)
+    at, out = 8 * len(_COLUMNS), {}
+    for c, size in zip(_COLUMNS, np.frombuffer(raw, np.int64, len(_COLUMNS)).tolist()):
+        column, at = raw[at:at + size], at + size
+        if c in _KINDS:
+            column = np.frombuffer(column, _KINDS[c])
+            column = np.cumsum(column) if _KINDS[c] is np.int64 else column
+        out[c] = column
+    return out
 
 
 def stretches(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -104,15 +122,58 @@ def cut_portion(docs: list[int], offsets: list[int], texts: list[bytes], blocks:
     strings = list(map(raw.__getitem__, map(slice, first.tolist(), (first + size).tolist())))
     _, later = _smallest(strings, doc)
     block = (key >> np.uint64(32)) % np.uint64(blocks)
-    by = np.lexsort((key, block))
+    by = np.argsort(block, kind="stable")
     edges = np.flatnonzero(np.diff(block[by].astype(np.int64), prepend=-1, append=-1))
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
         own = by[a:b]
         sent, gone = own[~later[own]], own[later[own]]
         fields = dict(docs=doc[sent], starts=start[sent], sizes=size[sent], anchors=anchor[sent],
                       gone_docs=doc[gone], gone_starts=start[gone], gone_sizes=size[gone])
-        packed = {k: _pack(v.astype(_KINDS[k]).tobytes()) for k, v in fields.items()}
-        yield int(block[own[0]]), packed | {"text": _pack(b"".join([strings[i] for i in sent.tolist()]))}
+        columns = {k: v.astype(_KINDS[k]).tobytes() for k, v in fields.items()}
+        yield int(block[own[0]]), columns | {"text": b"".join([strings[i] for i in sent.tolist()])}
+
+
+def _portions(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+    """Documents, offsets in them and texts of about ``least`` bytes at a time; parts of a huge text overlap by less than a window."""
+    ids, offsets, texts, size = [], [], [], 0
+    for batch in batches:
+        for doc, text in zip(batch["doc_id"], batch["text"]):
+            raw = text.as_py().encode()
+            for at in range(0, max(1, len(raw) - LENGTH + 1), least):
+                part = raw[at:at + least + LENGTH - 1]
+                ids.append(doc.as_py())
+                offsets.append(at)
+                texts.append(part)
+                size += len(part)
+                if size >= least:
+                    yield ids, offsets, texts
+                    ids, offsets, texts, size = [], [], [], 0
+    if ids:
+        yield ids, offsets, texts
+
+
+def parcels(batches: Iterator[pa.RecordBatch], blocks: int, portion: int, collected: int) -> Iterator[pa.RecordBatch]:
+    """(``block``, ``parcel``) for the stretches of all texts, cut by the ``portion`` and sent once ``collected`` bytes are held."""
+    held, size = {}, 0
+
+    def sent() -> Iterator[pa.RecordBatch]:
+        numbers, packed = [], []
+        while held:
+            block, parts = held.popitem()
+            numbers.append(block)
+            packed.append(pack(parts))
+            if not held or sum(map(len, packed)) >= _SENT:
+                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(packed, pa.binary())], ["block", "parcel"])
+                numbers, packed = [], []
+
+    for texts in _portions(batches, portion):
+        for block, part in cut_portion(*texts, blocks):
+            held.setdefault(block, []).append(part)
+            size += sum(map(len, part.values()))
+        if size >= collected:
+            yield from sent()
+            size = 0
+    yield from sent()
 
 
 def repeated_windows(strings: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
@@ -144,10 +205,12 @@ def repeated_windows(strings: list[bytes], docs: np.ndarray) -> list[np.ndarray]
     return out
 
 
-def resolve_block(packed: dict[str, list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document, start, stop) of the removed spans of one block, from what all portions sent to it."""
-    fields = {k: np.concatenate([np.frombuffer(_unpack(p), kind) for p in packed[k]]) for k, kind in _KINDS.items()}
-    text = b"".join(map(_unpack, packed["text"]))
+def resolve_block(parcels: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, start, stop) of the removed spans of one block, from what all tasks sent to it."""
+    parts = list(map(unpack, parcels))
+    fields = {k: np.concatenate([part[k] for part in parts]) for k in _KINDS}
+    text = b"".join([part["text"] for part in parts])
+    del parts
     docs, starts, sizes = fields["docs"], fields["starts"], fields["sizes"].astype(np.int64)
     ends = np.cumsum(sizes)
     order = np.argsort(docs, kind="stable")
@@ -187,33 +250,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     blocks = max(1, math.ceil(total * _SPREAD / BLOCK))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, offsets, texts, size = [], [], [], 0
-
-        def portion() -> Iterator[pa.RecordBatch]:
-            for block, packed in cut_portion(ids, offsets, texts, blocks):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block], pa.int64()), *(pa.array([packed[c]], pa.binary()) for c in _COLUMNS)], ["block", *_COLUMNS])
-
-        for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                raw = text.as_py().encode()
-                for at in range(0, max(1, len(raw) - LENGTH + 1), PORTION):  # parts of a huge text overlap by less than a window
-                    part = raw[at:at + PORTION + LENGTH - 1]
-                    ids.append(doc.as_py())
-                    offsets.append(at)
-                    texts.append(part)
-                    size += len(part)
-                    if size >= PORTION:
-                        yield from portion()
-                        ids, offsets, texts, size = [], [], [], 0
-        if ids:
-            yield from portion()
+        return parcels(batches, blocks, PORTION, COLLECTED)
 
     def resolve(block: pa.Table) -> pa.Table:
-        found = resolve_block({c: block[c].to_pylist() for c in _COLUMNS})
+        found = resolve_block(block["parcel"].to_pylist())
         return pa.table(dict(zip(("doc_id", "start", "stop"), found)))
 
-    sent = rows.mapInArrow(cut, "block long, " + ", ".join(f"{c} binary" for c in _COLUMNS))
+    sent = rows.mapInArrow(cut, "block long, parcel binary")
     return merged_runs(sent.repartition(blocks, "block").groupBy("block").applyInArrow(resolve, _SPANS))
 
 

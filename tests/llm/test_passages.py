@@ -6,6 +6,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lexigraph.llm import bwt, chunk_dedup, decontamination, spans, suffix_dedup
@@ -58,6 +59,18 @@ def test_repeated_strings_equal_brute_force(spark, monkeypatch, portion, block):
     assert sum(len(k) for k, _ in want.values()) < 0.7 * sum(len((t or "").encode()) for t in texts)
 
 
+def test_portions_share_their_parcels():
+    texts = [t or "" for t in made_up_texts(9, 200)]
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": texts})
+    few, = suffix_dedup.parcels(iter([batch]), 20, 700, 1 << 30)
+    assert sorted(few["block"].to_pylist()) == list(range(20))
+    many = [b for b in suffix_dedup.parcels(iter([batch]), 20, 700, 1)]
+    assert sum(b.num_rows for b in many) > 200
+    whole = {(d, s, n) for p in few["parcel"].to_pylist() for x in [suffix_dedup.unpack(p)] for d, s, n in zip(x["docs"], x["starts"], x["sizes"])}
+    assert whole == {(d, s, n) for b in many for p in b["parcel"].to_pylist() for x in [suffix_dedup.unpack(p)]
+                     for d, s, n in zip(x["docs"], x["starts"], x["sizes"])}
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some benchmark item")], "item_id long, text string")
