@@ -54,7 +54,7 @@ def _last(code: np.ndarray, size: int) -> np.ndarray:
     return code & np.uint64((1 << 8 * size) - 1)
 
 
-def _find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each wanted value stands in the sorted ``values``; -1 if nowhere."""
     if not len(values):
         return np.full(len(wanted), -1)
@@ -105,13 +105,13 @@ class Model:
             if size:
                 shorter_codes, shorter_n, shorter = before
                 # A context was followed by something each time it occurred, unless a text ended with it.
-                seen = _find(shorter_codes, contexts)
+                seen = find(shorter_codes, contexts)
                 inner = (seen >= 0) & (_last(contexts, 1) != EDGE[0])
                 total[inner] = np.maximum(total[inner], shorter_n[seen[inner]])
             depth = Depth(code, _log(n), contexts, _log(total + kinds), _log(total - listed + kinds))
             if size:
-                ruled_out = np.add.reduceat(shorter_n[_find(shorter_codes, _last(code, size))], first) if len(n) else n
-                up = _find(shorter["contexts"], _last(contexts, size - 1))
+                ruled_out = np.add.reduceat(shorter_n[find(shorter_codes, _last(code, size))], first) if len(n) else n
+                up = find(shorter["contexts"], _last(contexts, size - 1))
                 left = shorter["total"][up] - ruled_out + shorter["kinds"][up] - kinds
                 depth.next_total = _log(left)
                 depth.next_escape = _log(shorter["total"][up] - shorter["listed"][up] + shorter["kinds"][up] - kinds)
@@ -124,7 +124,7 @@ class Model:
         left, longer = np.arange(len(code)), np.full(len(code), -1)
         for size in range(len(self.depths) - 1, -1, -1):
             depth, own = self.depths[size], code[left]
-            context = _find(depth.contexts, _last(own >> np.uint64(8), size))
+            context = find(depth.contexts, _last(own >> np.uint64(8), size))
             known = context >= 0
             at, found, after = left[known], context[known], longer[left[known]]
             total, escape = depth.total[found], depth.escape[found]
@@ -132,7 +132,7 @@ class Model:
                 inside = after >= 0
                 total[inside] = self.depths[size + 1].next_total[after[inside]]
                 escape[inside] = self.depths[size + 1].next_escape[after[inside]]
-            place = _find(depth.sequences, _last(own[known], size + 1))
+            place = find(depth.sequences, _last(own[known], size + 1))
             hit = place >= 0
             result[at] += np.where(hit, depth.count[place] if len(depth.count) else 0, escape) - total
             longer[at] = found

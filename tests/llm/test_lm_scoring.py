@@ -68,6 +68,17 @@ def test_scores_equal_plain_models(spark, monkeypatch, portion):
             assert row["score"] == pytest.approx(plain_score([t.encode() for t in train], text.encode()), rel=1e-4)
 
 
+def test_rare_sequences_are_scored_by_the_whole_model(spark, monkeypatch):
+    texts = [made_up(i, 40) for i in range(20)] + ["zebra quay", "zebu", "", "東京 an"]
+    docs = spark.createDataFrame(list(enumerate([*texts, "zebra then zebu", "xyz"])), "doc_id long, text string")
+    want = {i: plain_score([t.encode() for t in texts], t.encode()) for i, t in docs.collect()}
+    monkeypatch.setattr(lm_scoring, "PART", 200)
+    for held in (100, 1):
+        monkeypatch.setattr(lm_scoring, "SCORED", held)
+        rows = lm_scoring.score_documents(docs, docs.where(f"doc_id < {len(texts)}")).collect()
+        assert {r["doc_id"]: r["score"] for r in rows} == pytest.approx(want, rel=1e-4)
+
+
 def test_probabilities_sum_to_one_in_a_thinned_trie(spark):
     docs = spark.createDataFrame([(made_up(i, 50),) for i in range(40)], "text string")
     for most in (1 << 19, 100):
