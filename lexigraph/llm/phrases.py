End phrases at rare pairs before the tries count them

Symptom: CPU seconds and shuffled MB grew faster than the text (powers 1.21 and 1.24 from 0.1 to 0.51 GB).
Evidence: tries sent nearly every four-word window to the merge, most of them unique, and each run spelled its words again, in more runs the more partitions there are: 950 of 1,316 shuffled MB at 0.51 GB.
Fix: count pairs of frequent words by hash, keep the frequent ones in a bitmap of fixed size, and end phrases where a pair is not in it. Results are the same.
Effect: at 0.6 GB of input CPU 1112 -> 955 s, shuffle 1.49 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 2.50 GB, longest task 40 -> 24 s, peak JVM execution memory of a task 120 -> 170 MB; at 6 GB of input CPU 15205 -> 10159 s, shuffle 20.79 -> 14.59 GB, spill 0.00 -> 0.00 GB, read 18.62 -> 24.64 GB, longest task 204 -> 105 s, peak JVM execution memory of a task 405 -> 705 MB; with hot keys, at 0.6 GB of input CPU 428 -> 408 s, shuffle 0.30 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.76 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 104 -> 135 MB.

@@ -2,19 +2,23 @@
 
 Words are counted first.  A phrase is no more frequent than its rarest word, so
 rarer words than the least count only separate phrases; a bitmap of fixed size, which
-lets some of them through but refuses no frequent word, tells them apart.  The phrases
-between them are counted in HAT-tries (see ``hat_trie``), whose sorted runs are
-merged for each partition of prefixes.  What follows works on frequent phrases only.
+lets some of them through but refuses no frequent word, tells them apart.  The same holds
+for pairs of neighbouring words: most of them are rare, so they are counted next, by a
+hash, and phrases don't go on across a rare pair either.  The phrases that are left
+are counted in HAT-tries (see ``hat_trie``), whose sorted runs are merged for each
+partition of prefixes.  What follows works on frequent phrases only.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +28,10 @@ from lexigraph.llm.staging import staged
 LONGEST, LEAST_COUNT = 4, 30
 #: A phrase goes if a longer one around it has at least this many of its occurrences, in hundredths.
 COVERED = 80
-#: Bits in the bitmap of frequent words; beyond about as many different words it only saves less.
-FILTER_BITS = 1 << 25
-#: Bytes of text counted at once, different words counted before they leave a task, and bytes of text for each partition.
-_PORTION, _WORDS, _PARTITION = 1 << 20, 1 << 18, 16 << 20
+#: Bits in the bitmaps of frequent words and of frequent pairs; beyond about as many different ones they only save less.
+WORD_FILTER, PAIR_FILTER = 1 << 25, 1 << 27
+#: Bytes of text counted at once, different words and pairs in a row counted before they leave a task, and bytes of text for each partition.
+_PORTION, _WORDS, _PAIRS, _PARTITION = 1 << 20, 1 << 18, 1 << 23, 16 << 20
 _SPLIT = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 _GAP = b"\xff"  # never part of UTF-8
 
@@ -74,41 +78,87 @@ def word_counts(texts: DataFrame, split: Callable[[list[str]], list[bytes]] = to
     return texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _frequent_bits(words: DataFrame) -> np.ndarray:
-    """One bit for each value of a hash of language and word: whether a word of ``words`` has it."""
-    bit = F.pmod(F.xxhash64(F.concat_ws(" ", "lang", "phrase")), F.lit(FILTER_BITS)) + 1  # Spark counts bits from 1
-    blocks = words.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("block")).agg(
+def _bitmap(hashes: DataFrame, size: int) -> np.ndarray:
+    """``size`` bits, a power of 2, of which those at the only column of ``hashes``, modulo ``size``, are set."""
+    bit = F.pmod(F.col(hashes.columns[0]), F.lit(size)) + 1  # Spark counts bits from 1
+    blocks = hashes.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
-    bits = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
+    bits = np.zeros((size >> 15, 4096), np.uint8)
     for block in blocks:
         bits[block["block"] - 1] = np.frombuffer(block["bits"], np.uint8)
     return bits.ravel()
 
 
-def phrase_counts(texts: DataFrame, words: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
-    """(``lang``, ``phrase``, ``size``, ``n``) of all phrases of 2 to 4 words that occur ``least`` times or more.
+class FrequentWords(Vocabulary):
+    """Numbers for the words of a language that a bitmap has, and hashes for pairs of them."""
 
-    ``words``: the words that do.
+    def __init__(self, lang: str, bits: np.ndarray) -> None:
+        from xxhash import xxh64_intdigest
+
+        lead, self.hashes = lang.encode() + b" ", array("I", [0])
+
+        def frequent(word: bytes) -> bool:
+            digest = xxh64_intdigest(lead + word, 42)  # as Spark's xxhash64
+            bit = digest % WORD_FILTER
+            found = word != _GAP and bool(bits[bit >> 3] >> (bit & 7) & 1)
+            if found:
+                self.hashes.append(digest & 0xFFFFFFFF)
+            return found
+
+        super().__init__(frequent)
+
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+    def pairs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where two numbered words stand next to each other, and a hash of every such pair."""
+        places = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
+        hashes = np.array(self.hashes, np.uint32)
+        return places, hashes[numbers[places]] * np.uint32(3) + hashes[numbers[places + 1]]
+
+
+def frequent_pairs(texts: DataFrame, bits: Broadcast[np.ndarray], least: int, partitions: int) -> DataFrame:
+    """Hashes (``pair``) of all pairs of neighbouring words in ``bits`` that occur ``least`` times or more.
+
+    Pairs of one hash count together, so a few rarer pairs may be among them, but no frequent one is missing.
     """
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(_frequent_bits(words))
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = total // _PARTITION + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import xxhash
+        known, held, size = {}, [np.empty(0, np.uint32)], 0
 
-        bits, tries, known = shared.value, defaultdict(HatTrie), {}
+        def rows() -> pa.RecordBatch:
+            pairs, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int32)), pa.array(n)], ["pair", "n"])
 
-        def vocabulary(lang: str) -> Vocabulary:
-            lead = lang.encode() + b" "
+        for lang, found in _portions(batches):
+            for k in range(0, len(found), STEP):
+                if lang not in known or known[lang].full:
+                    known[lang] = FrequentWords(lang, bits.value)
+                held.append(known[lang].pairs(known[lang].numbers(found[k:k + STEP + 1]))[1])
+                size += len(held[-1])
+                if size > _PAIRS:
+                    yield rows()
+                    held, size = held[:1], 0
+        yield rows()
+
+    # A task has already summed its pairs, so they are dealt out before Spark groups them, not grouped in the task as well.
+    counts = texts.mapInArrow(count, "pair int, n long").repartition(partitions, "pair")
+    return counts.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("pair")
 
-            def frequent(word: bytes) -> bool:
-                bit = xxhash.xxh64_intdigest(lead + word, 42)
-                bit = (bit - (bit >> 63 << 64)) % FILTER_BITS
-                return word != _GAP and bool(bits[bit >> 3] >> (bit & 7) & 1)
 
-            return Vocabulary(frequent)
+def phrase_counts(texts: DataFrame, words: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
+    """(``lang``, ``phrase``, ``size``, ``n``) of all phrases of 2 to 4 words that occur ``least`` times or more.
+
+    ``words``: the words that do.
+    """
+    context = texts.sparkSession.sparkContext
+    word_bits = context.broadcast(_bitmap(words.select(F.xxhash64(F.concat_ws(" ", "lang", "phrase"))), WORD_FILTER))
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = int(total // _PARTITION + 1)
+    pair_bits = context.broadcast(_bitmap(frequent_pairs(texts, word_bits, least, partitions), PAIR_FILTER))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, tries, known = pair_bits.value, defaultdict(HatTrie), {}
 
         def spill(lang: str, left: int) -> Iterator[pa.RecordBatch]:
             for part, spelled, entries in sorted_runs(tries[lang].take(left), known[lang].words, partitions):
@@ -117,9 +167,13 @@ def phrase_counts(texts: DataFrame, words: DataFrame, least: int = LEAST_COUNT)
         for lang, found in _portions(batches):
             for k in range(0, len(found), STEP):
                 if lang not in known:
-                    known[lang] = vocabulary(lang)
-                part = found[k:k + STEP + LONGEST - 1]
-                tries[lang].add(np.fromiter(map(known[lang].__getitem__, part), np.int64, len(part)), STEP)
+                    known[lang] = FrequentWords(lang, word_bits.value)
+                numbers = known[lang].numbers(found[k:k + STEP + LONGEST - 1])
+                places, pairs = known[lang].pairs(numbers)
+                bit = pairs % np.uint32(PAIR_FILTER)
+                rare = places[bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 0] + 1
+                # A 0 between the words of a rare pair ends the phrases there.
+                tries[lang].add(np.insert(numbers, rare, 0), STEP + int(np.searchsorted(rare, STEP)))
                 if known[lang].full:
                     yield from spill(lang, 0)
                     del tries[lang], known[lang]
@@ -136,7 +190,7 @@ def phrase_counts(texts: DataFrame, words: DataFrame, least: int = LEAST_COUNT)
                          "size": pa.array(size, pa.int32()), "n": pa.array(n, pa.int64())})
 
     runs = texts.mapInArrow(count, "lang string, part long, words binary, entries binary")
-    return runs.repartition(int(partitions), "lang", "part").groupBy("lang", "part").applyInArrow(merge, "lang string, phrase string, size int, n long")
+    return runs.repartition(partitions, "lang", "part").groupBy("lang", "part").applyInArrow(merge, "lang string, phrase string, size int, n long")
 
 
 def collocations(docs: DataFrame, top: int = 2000, least: int = LEAST_COUNT) -> DataFrame:

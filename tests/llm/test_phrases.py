@@ -52,6 +52,21 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch, least, burst, full
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_only_phrases_without_a_rare_pair_leave_the_tasks(spark, monkeypatch):
+    r = random.Random(2)
+    words = [f"w{i}" for i in range(100)] * 40 + ["new york city"] * 40  # made-up words, each frequent, in pairs that are not
+    r.shuffle(words)
+
+    def runs(taken, *rest):
+        assert taken.shape[1] <= 2, "windows besides 'new york city' and 'york city'"
+        return hat_trie.sorted_runs(taken, *rest)
+
+    monkeypatch.setattr(phrases, "sorted_runs", runs)
+    monkeypatch.setattr(phrases, "_PAIRS", 500)
+    docs = spark.createDataFrame([("en", " ".join(words[i::4])) for i in range(4)], "lang string, text string")
+    assert [(x.phrase, x.a) for x in phrases.collocations(docs).collect()] == [("new york city", 40)]
+
+
 def test_a_trie_that_bursts_and_spills_keeps_every_count(monkeypatch):
     monkeypatch.setattr(hat_trie, "BURST", 20)
     r = np.random.default_rng(5)
