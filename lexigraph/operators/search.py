Count the search terms of a text in one grouping

Symptom: scoring 0.03 GB of tables shuffled 164 MB.
Evidence: term counts were shuffled three times with title and a 64-character digest: by article row, by distinct text, and once more for each query that has the term, 31, 38 and 65 MB.
Fix: number the sorted words of a text, so that the first and last place of a term give its count and copies of a text are combined in one grouping; keep the digest as 32 bytes; bring a text's terms together before they meet the queries, so their rows for single queries stay in the task. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 794 -> 694 s, shuffle 1.69 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 40 -> 34 s, peak JVM execution memory of a task 168 -> 117 MB; at 6 GB of input CPU 3323 -> 2771 s, shuffle 10.92 -> 4.84 GB, spill 0.00 -> 0.13 GB, read 1.98 -> 1.98 GB, longest task 86 -> 74 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 699 -> 726 s, shuffle 1.69 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 32 -> 40 s, peak JVM execution memory of a task 168 -> 117 MB.

@@ -66,37 +66,35 @@ def query_terms(valid: DataFrame) -> DataFrame:
 
 
 def _records(articles: DataFrame) -> DataFrame:
-    return articles.select("title", "text", F.sha2(F.col("text"), 256).alias("digest"))
+    return articles.select("title", "text", F.unhex(F.sha2(F.col("text"), 256)).alias("digest"))
 
 
 def term_counts(articles: DataFrame, valid: DataFrame) -> DataFrame:
     """Per distinct record and query term in it: ``title``, ``digest``, ``term``, ``n``.
 
-    Hits are counted within each article row first, before anything is
-    shuffled; identical records have identical counts, of which one is kept.
+    Equal words are neighbours in the sorted words of a text, so their first and last
+    place tell how many there are.  Identical records have identical places, so
+    these are combined within each task, whatever article row they come from.
     """
-    tokens = _records(articles).withColumn("row", F.monotonically_increasing_id()).select(
-        "row",
-        "title",
-        "digest",
-        F.explode(all_matches("text", P.SEARCH_WORD)).alias("token"),
-    ).withColumn("term", ascii_lower("token"))
+    words = F.sort_array(all_matches(ascii_lower("text"), P.SEARCH_WORD))
+    places = _records(articles).select("title", "digest", F.posexplode(words).alias("place", "term"))
     return (
-        tokens.join(query_terms(valid).select("term").distinct(), "term")
-        .groupBy("row", "title", "digest", "term")
-        .agg(F.count(F.lit(1)).alias("n"))
+        places.join(query_terms(valid).select("term").distinct(), "term")
         .groupBy("title", "digest", "term")
-        .agg(F.max("n").alias("n"))
+        .agg((F.max("place") - F.min("place") + 1).cast("bigint").alias("n"))
     )
 
 
 def term_hits(articles: DataFrame, valid: DataFrame) -> DataFrame:
     """Per query and distinct record with a hit: ``query_id``, ``title``, ``digest``, ``counts``.
 
-    ``counts`` maps a term index to its number of token matches.
+    ``counts`` maps a term index to its number of token matches.  Each record's
+    terms are brought together before they meet the (small) table of query terms, so
+    its rows for the single queries need not be shuffled.
     """
     return (
         term_counts(articles, valid)
+        .repartition("title", "digest")
         .join(query_terms(valid), "term")
         .groupBy("query_id", "title", "digest")
         .agg(F.map_from_entries(F.collect_list(F.struct("idx", "n"))).alias("counts"))

@@ -37,6 +37,15 @@ def test_term_counts_and_cosines(spark, fixture):
     assert cos == {"A": 0.999056, "B": 0.485643, "E": 0.874157, "D": 0.874157}
 
 
+def test_repeated_and_empty_records_keep_their_counts(spark, fixture):
+    rows = [("A", "football FOOTBALL colleague footballs"), ("A", "Football"), ("B", None), ("C", ""), (None, "football"), ("D", "colleague")]
+    arts = spark.createDataFrame(rows + rows[:2] * 3, "title string, text string").repartition(4)
+    got = sorted((str(r.title), r.term, r.n) for r in ops.term_counts(arts, fixture[2]).collect())
+    assert got == [("A", "colleague", 1), ("A", "football", 1), ("A", "football", 2), ("D", "colleague", 1), ("None", "football", 1)]
+    tf = sorted((str(r.title), r.tf) for r in ops.query_term_counts(arts, fixture[2]).collect())
+    assert [x for x in tf if x[0] in "ABCD"] == [("A", [0, 1]), ("A", [1, 2]), ("B", [0, 0]), ("C", [0, 0]), ("D", [1, 0])]
+
+
 def test_blend_and_top_k(spark, fixture):
     arts, ranks, valid = fixture
     norm = {r.title: r.norm_rank for r in ranking.normalize_ranks(ranks).collect()}
