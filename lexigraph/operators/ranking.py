@@ -160,8 +160,12 @@ def iterate_ranks(
     )
     cached.count()
     staged.unpersist()
-    saved_partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n_parts))
+    # An adaptive plan does not tell how its rows are partitioned, so after each
+    # checkpoint the rank vector would be shuffled and sorted again.
+    settings = {"spark.sql.shuffle.partitions": str(n_parts), "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         if not done:
             current = 0
@@ -195,7 +199,8 @@ def iterate_ranks(
                 else:
                     ranks = ranks.checkpoint(eager=True)
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", saved_partitions)
+        for name, value in before.items():
+            spark.conf.set(name, value)
         cached.unpersist()
     return ranks
 
